@@ -13,4 +13,12 @@ operator over whole tables:
 - ``streaming`` Structured Streaming versions of ingestion and running totals
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Python workers may not have this package on their path: functions that run
+# inside tasks (tree kernels, sketch summaries) are shipped by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -26,18 +26,12 @@ from __future__ import annotations
 
 import hashlib
 import math
-import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window, functions as F
 
-# Python workers may not have this package on their path: ship the tree
-# kernels with the functions that use them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 EULER_GAMMA = 0.5772156649015329
 NODE_SCHEMA = "tree_id int, node_id int, depth int, n_samples int, feature int, threshold double"
 # 4-point Gauss-Legendre rule on [0, 1]; exact for polynomials up to degree 7,

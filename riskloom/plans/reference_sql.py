@@ -1,0 +1,8 @@
+"""DuckDB statements of what several queries return, as independent checks.
+
+Each constant reads views named like the raw tables (``card_transactions``,
+``card_users``, ``mcc_codes``, ``loan_requests``) and restates a query's
+definition in plain SQL, without any of the distributed machinery.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
