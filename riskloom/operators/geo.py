@@ -9,6 +9,8 @@ the seed path. Only the k centroids ever reach the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, functions as F
@@ -60,21 +62,24 @@ def _lloyd_refine(points: DataFrame, centroids: list[tuple[int, float, float]],
 
 
 def fit_geo_clusters(
-    users: DataFrame, k: int = 10, restarts: int = 10, seed: int = 42, max_iter: int = 100
+    users: DataFrame, k: int = 10, restarts: int = 10, seed: int = 42, max_iter: int = 100, parallel_restarts: int = 4
 ) -> DataFrame:
     """Fit ``k`` centroids; returns ``(geo_cluster, latitude, longitude)``."""
     spark = users.sparkSession
     points = home_points(users)
     vec = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(points)
     vec = vec.select("features").persist()
+
+    def fit(i: int):
+        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-9, featuresCol="features").fit(vec)
+        return model.summary.trainingCost, i, model
+
     try:
-        best = None
-        for i in range(restarts):
-            model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-9, featuresCol="features").fit(vec)
-            cost = model.summary.trainingCost
-            if best is None or cost < best[0]:
-                best = (cost, model)
-        raw = [(i, float(c[0]), float(c[1])) for i, c in enumerate(best[1].clusterCenters())]
+        # Restarts are independent Spark jobs; run a few at a time.
+        with ThreadPoolExecutor(max_workers=min(restarts, parallel_restarts)) as pool:
+            fits = list(pool.map(fit, range(restarts)))
+        best = min(fits, key=lambda t: (t[0], t[1]))
+        raw = [(i, float(c[0]), float(c[1])) for i, c in enumerate(best[2].clusterCenters())]
     finally:
         vec.unpersist()
     refined = _lloyd_refine(points.select("latitude", "longitude"), raw)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from riskloom.functions.ranks import DEFAULT_RANK_SETTINGS, RankSettings
 from riskloom.operators.activity import daily_activity
 from riskloom.operators.cleaning import active_users, income_medians, prepare_users
-from riskloom.session import prepare_session
+from riskloom.session import materialize, prepare_session
 from riskloom.sources import raw as rawsrc
 
 ONE_COHORT = "all"
@@ -61,8 +61,11 @@ class Inputs:
 
     @property
     def active(self) -> DataFrame:
-        """Cleaned card holders with at least one valid transaction."""
-        return self._memo("active", lambda: active_users(self.users, self.transactions))
+        """Cleaned card holders with at least one valid transaction.
+
+        Read off the day summary, so the transactions are not parsed again.
+        """
+        return self._memo("active", lambda: active_users(self.users, self.days))
 
     @property
     def medians(self) -> DataFrame:
@@ -74,8 +77,12 @@ class Inputs:
 
     @property
     def days(self) -> DataFrame:
-        """Day summary of all valid transactions, per client (no cohort yet)."""
-        return self._memo("days", lambda: daily_activity(self.transactions))
+        """Day summary of all valid transactions, per client (no cohort yet).
+
+        Written once to the work folder: active users, medians and every
+        feature stage reread it instead of rescanning the transactions.
+        """
+        return self._memo("days", lambda: materialize(daily_activity(self.transactions), "day-summary"))
 
     def cohort_days(self, assignment: DataFrame) -> DataFrame:
         """Day summary restricted to the assigned users, tagged with cohort.
