@@ -166,7 +166,10 @@ def client_features_raw(clients: DataFrame, calendar: DataFrame, by: Sequence[st
         F.col("txn_max").cast("double").alias("txn_max"),
         F.col("timed_count"),
         cv.alias("spending_cv"),
-        F.when(F.col("timed_count") >= 2, F.col("gap_sum") / (F.col("timed_count") - 1)).alias("txn_regularity_days"),
+        # Gaps inside a day are 0 and are not in gap_sum; they still count.
+        F.when(
+            F.col("timed_count") >= 2, F.coalesce(F.col("gap_sum"), F.lit(0)) / (F.col("timed_count") - 1)
+        ).alias("txn_regularity_days"),
         whole_days(F.col("cohort_last_time"), F.col("last_time")).alias("days_since_last_txn"),
         activity_days.alias("activity_days"),
         (activity_days / 365.25).alias("activity_years"),

@@ -89,3 +89,28 @@ def test_final_features(spark, inputs):
     for c in FEATURE_COLUMNS:
         for i in range(5):
             assert got[i][c] == pytest.approx(EXPECTED[c][i], rel=1e-5, abs=1e-5), (c, i)
+
+
+def test_same_day_transactions_have_zero_mean_gap(spark):
+    # Made-up rows: three transactions of one user within one UTC day.
+    users = clean_users(
+        spark.createDataFrame(
+            [(9, 40, "$50000", "$20000", "$100", 40.0, -80.0)],
+            "id long, current_age int, yearly_income string, per_capita_income string, total_debt string, "
+            "latitude double, longitude double",
+        )
+    )
+    txns = clean_transactions(
+        spark.createDataFrame(
+            [(9, "2024-03-01 00:10:00", "$1.00", 5411), (9, "2024-03-01 23:50:00", "$2.00", 5411),
+             (9, "2024-03-01 23:50:00", "$2.00", 5411), (9, None, "$4.00", 5411)],
+            "client_id long, date string, amount string, mcc int",
+        )
+    )
+    active = active_users(users, txns)
+    prepared = prepare_users(active, income_medians(active)).withColumn("cohort", F.lit("all"))
+    days = daily_activity(txns).join(prepared.select("client_id", "cohort"), "client_id")
+    row = raw_user_features(days, prepared, ["cohort"]).first()
+    assert row["txn_regularity_days"] == 0.0
+    assert row["txn_count"] == 4 and row["timed_count"] == 3
+    assert row["activity_days"] == 0
