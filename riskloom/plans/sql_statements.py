@@ -174,7 +174,7 @@ def _with(ctes: str, select: str) -> str:
     return "WITH " + ctes.strip() + "\n" + select.strip()
 
 
-ORACLE_SQL: dict[str, str] = {
+SQL_STATEMENTS: dict[str, str] = {
     "txn_aggregates": _with(RAW, "SELECT client_id, txn_sum, txn_mean, txn_count, txn_max FROM raw3"),
     "monthly_spend": _with(
         BASE,
@@ -384,14 +384,14 @@ ORACLE_SQL: dict[str, str] = {
 }
 
 # Streams end in the same tables as their batch counterparts.
-ORACLE_SQL["stream_ingest_transactions"] = ORACLE_SQL["ingest_transactions"]
-ORACLE_SQL["stream_monthly_spend"] = _with(
+SQL_STATEMENTS["stream_ingest_transactions"] = SQL_STATEMENTS["ingest_transactions"]
+SQL_STATEMENTS["stream_monthly_spend"] = _with(
     BASE,
     """SELECT client_id, date_trunc('month', transaction_time)::DATE AS month,
               sum(amount)::DECIMAL(28,2) AS spend, count(*) AS txn_count
        FROM txns WHERE transaction_time IS NOT NULL GROUP BY ALL""",
 )
-ORACLE_SQL["stream_client_totals"] = _with(
+SQL_STATEMENTS["stream_client_totals"] = _with(
     BASE,
     """SELECT client_id, count(*) AS txn_count, sum(amount)::DECIMAL(28,2) AS txn_sum,
               max(amount) AS txn_max, max(transaction_time) AS last_time
@@ -408,13 +408,13 @@ dparsed AS (
   FROM deduped_raw
 )
 """
-ORACLE_SQL["stream_dedupe_transactions"] = _with(
+SQL_STATEMENTS["stream_dedupe_transactions"] = _with(
     _DEDUPED,
     """SELECT txn_id, client_id, card_id, ts AS transaction_time, coalesce(amt, 0::DECIMAL(18,2)) AS amount,
               amt IS NOT NULL AS amount_parsed, mcc, merchant_id, timezone('UTC', ingested_at) AS ingested_at
        FROM dparsed WHERE date IS NULL OR ts IS NOT NULL""",
 )
-ORACLE_SQL["card_error_summary"] = _with(
+SQL_STATEMENTS["card_error_summary"] = _with(
     BASE,
     """, parts AS (
          SELECT rid, trim(p) AS error
