@@ -191,20 +191,26 @@ def monthly_spend(txns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def transaction_gaps(txns: DataFrame) -> DataFrame:
+def transaction_gaps(txns: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Whole days since the client's previous transaction, per timed row.
 
     Rows are first reduced to one row per (client, exact time) with a copy
     count, then to days; the day's first time takes the day's entry gap and
     every other row 0 (same-day gaps floor to 0). Copies at one time give one
     row with the gap and the rest 0. No window runs over a client's rows.
+    ``days``, when given, is the day summary of exactly these transactions.
     """
     timed = txns.where(F.col("transaction_time").isNotNull())
     stamps = timed.groupBy("client_id", "transaction_time").agg(F.count(F.lit(1)).alias("copies"))
     stamps = stamps.withColumn("day", utc_day(F.col("transaction_time")))
-    days = stamps.groupBy("client_id", "day").agg(
-        F.min("transaction_time").alias("t_min"), F.max("transaction_time").alias("t_max")
-    )
+    if days is None:
+        days = stamps.groupBy("client_id", "day").agg(
+            F.min("transaction_time").alias("t_min"), F.max("transaction_time").alias("t_max")
+        )
+    else:
+        # A day summary of the same transactions (already written) saves a
+        # second pass over them.
+        days = days.where(F.col("day").isNotNull()).select("client_id", "day", "t_min", "t_max")
     days = with_entry_gaps(days).select("client_id", "day", "t_min", "entry_gap")
     joined = stamps.join(days, ["client_id", "day"])
     first_gap = F.when(F.col("transaction_time") == F.col("t_min"), F.col("entry_gap")).otherwise(F.lit(0).cast("bigint"))

@@ -97,8 +97,9 @@ def spending_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole days since the user's previous transaction, per timed row."""
     inp = load_inputs(spark, data_dir)
-    txns = inp.transactions.join(inp.active.select("client_id"), "client_id", "left_semi")
-    return activity.transaction_gaps(txns)
+    active = inp.active.select("client_id")
+    txns = inp.transactions.join(active, "client_id", "left_semi")
+    return activity.transaction_gaps(txns, inp.days.join(active, "client_id", "left_semi"))
 
 
 def txn_regularity_days(spark: SparkSession, data_dir: str) -> DataFrame:
