@@ -32,6 +32,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
+from riskloom.session import materialize
+
 EULER_GAMMA = 0.5772156649015329
 NODE_SCHEMA = "tree_id int, node_id int, depth int, n_samples int, feature int, threshold double"
 # 4-point Gauss-Legendre rule on [0, 1]; exact for polynomials up to degree 7,
@@ -110,8 +112,13 @@ def draw_tree_samples(
     pool_size = n_trees * psi
     base = scaled.select("client_id", *columns).withColumn("_u", _hash_unit(F.lit(seed), F.col("client_id")))
     if n_rows > pool_size:
-        # Distributed top-k: each partition keeps its pool_size lowest first.
-        pool = base.orderBy("_u", "client_id").limit(pool_size)
+        # Distributed top-k of the lowest hashes. The hashes are uniform, so a
+        # cut at eight times the expected share keeps the final merge near
+        # 8 * pool_size rows; the rare shortfall falls back to the full top-k.
+        share = min(1.0, 8.0 * pool_size / n_rows)
+        pool = materialize(base.where(F.col("_u") < share).orderBy("_u", "client_id").limit(pool_size), "forest-pool")
+        if share < 1.0 and pool.count() < pool_size:
+            pool = materialize(base.orderBy("_u", "client_id").limit(pool_size), "forest-pool")
     else:
         pool = base
     trees = pool.select(

@@ -93,3 +93,15 @@ def test_child_sizes_add_up_and_outliers_score_lowest(spark):
     forest = Forest(nodes, 3)
     scores = forest.raw_scores(forest.path_lengths(pts))
     assert set(np.argsort(scores)[:4]) == {0, 1, 2, 3}
+
+
+def test_pool_sampling_on_large_input(spark):
+    # 400 made-up users and a pool of 2 trees x 8 rows: the hash cut applies.
+    rng = np.random.default_rng(2)
+    rows = [(i, *map(float, rng.normal(size=2))) for i in range(400)]
+    df = spark.createDataFrame(rows, "client_id long, a double, b double")
+    a = fit_isolation_forest(df, ["a", "b"], n_trees=2, max_samples=8, seed=42).toPandas()
+    b = fit_isolation_forest(df.repartition(5), ["a", "b"], n_trees=2, max_samples=8, seed=42).toPandas()
+    key = ["tree_id", "node_id"]
+    pd.testing.assert_frame_equal(a.sort_values(key).reset_index(drop=True), b.sort_values(key).reset_index(drop=True))
+    assert (a[a.node_id == 1].n_samples == 8).all() and sorted(a.tree_id.unique()) == [0, 1]
