@@ -97,6 +97,16 @@ def value_positions(
     counts = stacked.groupBy(*group, "bucket", "value").agg(F.count(F.lit(1)).alias("c"))
     within = Window.partitionBy(*group, "bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("below_in_bucket", F.coalesce(F.sum("c").over(within), F.lit(0)))
+    if n_rows <= settings.rows_per_bucket:
+        # One bucket: the running count is already the position.
+        return counts.select(
+            *by,
+            "feature",
+            "value",
+            "c",
+            F.col("below_in_bucket").alias("below"),
+            F.sum("c").over(Window.partitionBy(*group)).alias("n"),
+        )
     totals = counts.groupBy(*group, "bucket").agg(F.sum("c").alias("bucket_rows"))
     before = Window.partitionBy(*group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -235,6 +245,9 @@ def row_positions(
     base, bucket_of = _bucketed(df, [order_cols[0]], n_rows, settings)
     b = bucket_of[order_cols[0]]
     numbered = base.withColumn("_in_bucket", F.row_number().over(Window.partitionBy(b).orderBy(*order_cols)) - 1)
+    if n_rows <= settings.rows_per_bucket:
+        # One bucket: the row number is already the position.
+        return numbered.select(*df.columns, F.col("_in_bucket").cast("bigint").alias("position"))
     totals = numbered.groupBy(b).agg(F.count(F.lit(1)).alias("_rows"))
     # At most max_buckets rows: a tiny window and a broadcast of bounded size.
     offsets = totals.select(

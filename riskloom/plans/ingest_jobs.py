@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from riskloom.operators.cleaning import prepare_users as fill_users
 from riskloom.plans.inputs import load_inputs
-from riskloom.plans.pipeline import input_fingerprint
+from riskloom.sources.raw import input_fingerprint
 from riskloom.session import work_dir
 from riskloom.sources import raw as rawsrc
 from riskloom.sources.model_store import write_table

@@ -100,6 +100,18 @@ class Inputs:
         )
 
 
+_SESSION_INPUTS: dict[tuple, Inputs] = {}
+
+
 def load_inputs(spark: SparkSession, data_dir: str, settings: RankSettings = DEFAULT_RANK_SETTINGS) -> Inputs:
+    """Derived inputs of ``data_dir``, shared by the queries of one session.
+
+    Written stages (day summary, per-user features) are reused by later
+    queries; the key includes a fingerprint of the input files, so changed
+    inputs start afresh.
+    """
     prepare_session(spark)
-    return Inputs(spark, data_dir, settings)
+    key = (id(spark), data_dir, settings, rawsrc.input_fingerprint(spark, data_dir))
+    if key not in _SESSION_INPUTS:
+        _SESSION_INPUTS[key] = Inputs(spark, data_dir, settings)
+    return _SESSION_INPUTS[key]

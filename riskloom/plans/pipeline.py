@@ -18,7 +18,6 @@ files, so changed inputs never reuse stale outputs.
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -30,27 +29,9 @@ from riskloom.operators.split import TEST, TRAIN, split_users
 from riskloom.plans.inputs import Inputs, load_inputs
 from riskloom.session import materialize, work_dir
 from riskloom.sources import model_store
+from riskloom.sources.raw import input_fingerprint
 
 BY = ["cohort"]
-INPUT_TABLES = ("card_transactions", "card_users", "mcc_codes", "loan_requests")
-
-
-def input_fingerprint(spark: SparkSession, data_dir: str, tables=INPUT_TABLES) -> str:
-    """Hash of the input paths, sizes and modification times."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    h = hashlib.sha1(data_dir.encode())
-    for t in tables:
-        p = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{t}.parquet")
-        fs = p.getFileSystem(conf)
-        if not fs.exists(p):
-            h.update(f"{t}:missing".encode())
-            continue
-        it = fs.listFiles(p, True)
-        while it.hasNext():
-            st = it.next()
-            h.update(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}".encode())
-    return h.hexdigest()[:16]
 
 
 @dataclass

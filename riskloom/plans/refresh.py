@@ -21,7 +21,7 @@ from riskloom.operators.activity import daily_activity, merge_daily_activity
 from riskloom.operators.cleaning import income_medians, prepare_users
 from riskloom.operators.features import FEATURE_COLUMNS, behavioral_features
 from riskloom.plans.inputs import ONE_COHORT, load_inputs
-from riskloom.plans.pipeline import input_fingerprint
+from riskloom.sources.raw import input_fingerprint
 from riskloom.session import work_dir
 from riskloom.sources.model_store import table_done
 

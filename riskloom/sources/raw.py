@@ -7,6 +7,7 @@ early when one it needs is missing, so files with extra columns still load.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -25,6 +26,7 @@ USER_COLUMNS = (
 )
 MCC_COLUMNS = ("code", "description")
 LOAN_REQUEST_COLUMNS = ("request_id", "client_id", "requested_at", "risk_threshold")
+INPUT_TABLES = ("card_transactions", "card_users", "mcc_codes", "loan_requests")
 
 CLEAN_TRANSACTION_COLUMNS = (
     "txn_id",
@@ -187,3 +189,21 @@ def mcc_dictionary(raw: DataFrame) -> DataFrame:
         code.rlike(r"^[+-]?[0-9]+$"), code
     ).otherwise(F.raise_error(F.concat(F.lit("mcc_codes: code is not a decimal integer: "), F.coalesce(code, F.lit("NULL")))))
     return raw.select(checked.cast("int").alias("mcc"), F.col("description").alias("mcc_description"))
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str, tables=INPUT_TABLES) -> str:
+    """Hash of the input paths, sizes and modification times."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    h = hashlib.sha1(data_dir.encode())
+    for t in tables:
+        p = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{t}.parquet")
+        fs = p.getFileSystem(conf)
+        if not fs.exists(p):
+            h.update(f"{t}:missing".encode())
+            continue
+        it = fs.listFiles(p, True)
+        while it.hasNext():
+            st = it.next()
+            h.update(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}".encode())
+    return h.hexdigest()[:16]

@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.plans.pipeline import input_fingerprint, pipeline_for
+from riskloom.plans.pipeline import pipeline_for
+from riskloom.sources.raw import input_fingerprint
 from riskloom.session import work_dir
 from riskloom.sources.raw import read_table
 from riskloom.streaming import jobs
