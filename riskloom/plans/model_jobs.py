@@ -14,8 +14,9 @@ from riskloom.operators.features import FEATURE_COLUMNS, MODEL_COLUMNS
 from riskloom.plans.feature_jobs import _final
 from riskloom.plans.inputs import load_inputs
 from riskloom.plans.pipeline import pipeline_for
-from riskloom.session import scratch_path
+from riskloom.session import scratch_path, work_dir
 from riskloom.sources import model_store
+from riskloom.sources.raw import input_fingerprint
 
 TOP_DRIVERS = 7
 TOP_GLOBAL_FEATURES = 12
@@ -223,16 +224,27 @@ def lookup_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return wanted.join(prof, "client_id", "left").join(disp, "client_id", "left")
 
 
+def _active_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Centroids over all active users, written once as a table and reread."""
+    inp = load_inputs(spark, data_dir)
+
+    def fit() -> DataFrame:
+        path = f"{work_dir(spark)}/geo-{input_fingerprint(spark, data_dir)}/centroids"
+        model_store.write_table(geo.fit_geo_clusters(inp.active), path)
+        return spark.read.parquet(path)
+
+    return inp._memo("centroids_all", fit)
+
+
 def fit_geo_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten home-location centroids over active users, best of ten restarts."""
-    inp = load_inputs(spark, data_dir)
-    return inp._memo("centroids_all", lambda: geo.fit_geo_clusters(inp.active))
+    return _active_centroids(spark, data_dir)
 
 
 def assign_geo_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest fitted centroid per active user; NULL without coordinates."""
     inp = load_inputs(spark, data_dir)
-    cents = inp._memo("centroids_all", lambda: geo.fit_geo_clusters(inp.active))
+    cents = _active_centroids(spark, data_dir)
     return geo.assign_geo_clusters(inp.active, cents).select(
         "client_id", "geo_cluster", "centroid_latitude", "centroid_longitude"
     )
