@@ -48,14 +48,29 @@ def require_columns(df: DataFrame, columns: Iterable[str], table: str) -> DataFr
     return df
 
 
-def table_path(base_dir: str, name: str) -> str:
-    return f"{base_dir.rstrip('/')}/{name}.parquet"
+def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
+    return f"{base_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one raw table. Parquet by default; ``csv`` reads a headed CSV
+    with every column as text (the cleaning steps cast by name)."""
+    if fmt == "csv":
+        return spark.read.option("header", True).option("inferSchema", False).csv(table_path(base_dir, name, "csv"))
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def read_mcc_json(spark: SparkSession, path: str) -> DataFrame:
+    """Read a category dictionary kept as one JSON object ``{"5411": "...", ...}``.
+
+    The file is small by nature (one entry per category code) and is read
+    whole; each key becomes a ``code`` row beside its ``description``.
+    """
+    text = spark.read.text(path, wholetext=True)
+    entries = text.select(F.explode(F.from_json(F.col("value"), "map<string,string>")).alias("code", "description"))
+    return entries.select("code", "description")
+
+
 def read_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     return require_columns(read_table(spark, base_dir, "card_transactions"), TRANSACTION_COLUMNS, "card_transactions")
 
