@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 MODEL_TABLES = ("centroids", "scaler", "forest")
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> None:
+    """Write a table, replacing earlier output; Parquet, or headed CSV on request."""
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    if fmt == "csv":
+        w.option("header", True).csv(path)
+    else:
+        w.parquet(path)
 
 
 def table_done(spark: SparkSession, path: str) -> bool:

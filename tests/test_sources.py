@@ -41,3 +41,21 @@ def test_json_object_dictionary(spark):
         json.dump({"54x1": "Bad key"}, f)
     with pytest.raises(Exception):
         mcc_dictionary(read_mcc_json(spark, path)).collect()
+
+
+def test_feature_table_round_trip_in_both_formats(spark):
+    from riskloom.sources.model_store import write_id_list, read_id_list, write_table
+
+    folder = tempfile.mkdtemp(prefix="riskloom-out-")
+    df = spark.createDataFrame([(1, "train", 0.5), (2, "test", -1.25), (3, "test", 2.0)], "client_id long, cohort string, x double")
+    write_table(df, os.path.join(folder, "p"), partition_by=["cohort"])
+    write_table(df, os.path.join(folder, "c"), partition_by=["cohort"], fmt="csv")
+    back = spark.read.parquet(os.path.join(folder, "p")).where("cohort = 'test'")
+    assert sorted(r.client_id for r in back.collect()) == [2, 3]
+    csv = spark.read.option("header", True).csv(os.path.join(folder, "c")).where("cohort = 'test'")
+    assert sorted(int(r.client_id) for r in csv.collect()) == [2, 3]
+    ids = df.where("cohort = 'test'").select("client_id")
+    write_id_list(ids, os.path.join(folder, "ids"))
+    assert sorted(r.client_id for r in read_id_list(spark, os.path.join(folder, "ids")).collect()) == [2, 3]
+    text = "".join(open(os.path.join(folder, "ids", f)).read() for f in os.listdir(os.path.join(folder, "ids")) if f.startswith("part"))
+    assert json.loads(text) in ([2, 3], [3, 2])
