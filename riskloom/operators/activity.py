@@ -33,6 +33,8 @@ from riskloom.functions.columns import (
 )
 
 MONEY_SUM = "decimal(28,2)"
+# Copies of one row expanded by one task at most.
+COPY_CHUNK = 1_000_000
 
 
 def daily_activity(txns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -191,7 +193,7 @@ def monthly_spend(txns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def transaction_gaps(txns: DataFrame, days: DataFrame | None = None) -> DataFrame:
+def transaction_gaps(txns: DataFrame, days: DataFrame | None = None, copy_chunk: int | None = None) -> DataFrame:
     """Whole days since the client's previous transaction, per timed row.
 
     Rows are first reduced to one row per (client, exact time) with a copy
@@ -214,15 +216,40 @@ def transaction_gaps(txns: DataFrame, days: DataFrame | None = None) -> DataFram
     days = with_entry_gaps(days).select("client_id", "day", "t_min", "entry_gap")
     joined = stamps.join(days, ["client_id", "day"])
     first_gap = F.when(F.col("transaction_time") == F.col("t_min"), F.col("entry_gap")).otherwise(F.lit(0).cast("bigint"))
-    return joined.select(
-        "client_id",
-        "transaction_time",
-        F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("i"),
-        first_gap.alias("g"),
-    ).select(
+    limit = copy_chunk or COPY_CHUNK
+    # A row repeated more than ``limit`` times is cut into chunks that are
+    # spread over tasks before they are expanded, so no single task emits a
+    # huge group of copies. Other rows expand where they are.
+    heavy = F.col("copies") > limit
+    light = joined.where(~heavy).select(
+        "client_id", "transaction_time", first_gap.alias("g"), F.lit(0).alias("chunk"), F.col("copies").cast("int").alias("size")
+    )
+    split = (
+        joined.where(heavy)
+        .select(
+            "client_id",
+            "transaction_time",
+            "copies",
+            first_gap.alias("g"),
+            F.explode(F.sequence(F.lit(0), ((F.col("copies") - 1) / F.lit(limit)).cast("int"))).alias("chunk"),
+        )
+        .repartition("client_id", "transaction_time", "chunk")
+        .select(
+            "client_id",
+            "transaction_time",
+            "g",
+            "chunk",
+            F.least(F.lit(limit), F.col("copies") - F.col("chunk") * limit).cast("int").alias("size"),
+        )
+    )
+    rows = light.unionByName(split).select(
+        "client_id", "transaction_time", "chunk", "g", F.explode(F.sequence(F.lit(1), F.col("size"))).alias("i")
+    )
+    first = (F.col("chunk") == 0) & (F.col("i") == 1)
+    return rows.select(
         "client_id",
         "transaction_time",
-        F.when(F.col("i") == 1, F.col("g")).otherwise(F.lit(0).cast("bigint")).alias("gap_days"),
+        F.when(first, F.col("g")).otherwise(F.lit(0).cast("bigint")).alias("gap_days"),
     )
 
 

@@ -114,3 +114,19 @@ def test_same_day_transactions_have_zero_mean_gap(spark):
     assert row["txn_regularity_days"] == 0.0
     assert row["txn_count"] == 4 and row["timed_count"] == 3
     assert row["activity_days"] == 0
+
+
+def test_gaps_expand_heavy_copies_in_chunks(spark):
+    from riskloom.operators.activity import transaction_gaps
+
+    # Made-up rows: one row repeated seven times, plus two ordinary rows.
+    rows = [(5, "2024-01-01 08:00:00", "$1.00", 5411)] * 7 + [
+        (5, "2024-01-03 09:00:00", "$2.00", 5411),
+        (5, "2023-12-30 07:00:00", "$3.00", 5411),
+    ]
+    txns = clean_transactions(spark.createDataFrame(rows, "client_id long, date string, amount string, mcc int"))
+    whole = sorted((str(r.transaction_time), r.gap_days) for r in transaction_gaps(txns).collect())
+    chunked = sorted((str(r.transaction_time), r.gap_days) for r in transaction_gaps(txns, copy_chunk=2).collect())
+    assert whole == chunked
+    assert whole.count(("2024-01-01 08:00:00", 0)) == 6 and ("2024-01-01 08:00:00", 2) in whole
+    assert ("2023-12-30 07:00:00", None) in whole and ("2024-01-03 09:00:00", 2) in whole
