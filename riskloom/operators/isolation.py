@@ -333,6 +333,11 @@ def feature_attributions(
                     }
                 )
 
-    return scaled.select("client_id", *columns).mapInPandas(
+    # The kernel costs far more per row than the shuffle of 16 doubles, so
+    # spread the rows over the cluster's cores before the Arrow stage.
+    spread = scaled.select("client_id", *columns).repartition(
+        scaled.sparkSession.sparkContext.defaultParallelism * 2, "client_id"
+    )
+    return spread.mapInPandas(
         explain, "client_id bigint, position int, feature string, attribution double, base_value double"
     )
