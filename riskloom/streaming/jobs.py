@@ -11,8 +11,9 @@ each key.
   quarantine table with a reason. No row is dropped for lateness.
 - ``client_totals`` / ``monthly_spend``: running aggregates in the state
   store, emitted in update mode; months long closed are updated too.
-- ``dedupe``: rows equal in every column pass once. Re-delivered copies carry
-  the same landing time, so the state expires with a watermark on it.
+- ``dedupe``: rows equal in every column pass once. Copies collapse inside a
+  batch first; earlier batches are checked only within the batch's range of
+  landing times, which copies share.
 - ``loan_decisions``: requests decided once each against a fixed profile table.
 """
 
@@ -170,22 +171,54 @@ def monthly_spend(
 def dedupe(
     spark: SparkSession, source: str, schema: StructType, out_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Pass each distinct raw row once; clean the passed rows."""
+    """Pass each distinct raw row once; clean the passed rows.
+
+    Each micro-batch first collapses its own copies with a map-side combine,
+    so a row landing many times never loads one task. It then drops rows
+    already passed by earlier batches: copies are equal in every column,
+    landing time included, so only passed rows whose landing time lies in
+    this batch's range can match, and Parquet statistics prune the rest.
+    Passed rows are written per batch id, so a replayed batch rewrites
+    exactly its own rows.
+    """
     prepare_session(spark)
     raw = read_landing(spark, source, schema, max_files_per_trigger)
     cols = [f.name for f in schema.fields]
-    if "ingested_at" in cols:
-        raw = raw.withWatermark("ingested_at", DEDUPE_WATERMARK)
-    distinct = raw.dropDuplicates(cols)
+    passed_dir = f"{out_dir}/passed"
     clean_w = _batch_writer(out_dir, "deduped")
+    passed_w = _batch_writer(out_dir, "passed")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        clean_w(rawsrc.clean_transactions(batch), batch_id)
-
-    _run(distinct, out_dir, "dedupe", write)
+        distinct = batch.dropDuplicates(cols)
+        if "ingested_at" in cols:
+            lo, hi = distinct.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+        else:
+            lo = hi = None
+        earlier = _passed_before(spark, passed_dir, batch_id, lo, hi, cols)
+        if earlier is not None:
+            cond = [distinct[c].eqNullSafe(earlier[c]) for c in cols]
+            distinct = distinct.join(earlier, cond, "left_anti")
+        distinct = distinct.persist()
+        passed_w(distinct, batch_id)
+        clean_w(rawsrc.clean_transactions(distinct), batch_id)
+        distinct.unpersist()
+
+    _run(raw, out_dir, "dedupe", write)
     return read_appends(spark, out_dir, "deduped", _CLEAN_SCHEMA).select(*rawsrc.CLEAN_TRANSACTION_COLUMNS)
 
 
+def _passed_before(spark: SparkSession, passed_dir: str, batch_id: int, lo, hi, cols) -> DataFrame | None:
+    """Rows passed by earlier batches that could equal a row of this batch."""
+    try:
+        passed = spark.read.parquet(passed_dir)
+    except Exception:
+        return None
+    passed = passed.where(F.col("batch_id") < batch_id)
+    if lo is not None:
+        passed = passed.where(F.col("ingested_at").between(lo, hi))
+    return passed.select(*cols)
+
+
 # ---------------------------------------------------------------- decisions
 
 

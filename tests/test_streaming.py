@@ -43,3 +43,29 @@ def test_ingest_and_totals_survive_restart(spark):
     assert spark.read.parquet(os.path.join(out, "quarantine")).count() == 1
     assert totals[7].txn_count == 3 and float(totals[7].txn_sum) == 5.0
     assert totals[8].txn_count == 1 and totals[8].last_time is None
+
+
+def test_dedupe_passes_each_row_once_across_restarts(spark):
+    base = tempfile.mkdtemp(prefix="riskloom-dedupe-")
+    landing, out = os.path.join(base, "landing"), os.path.join(base, "out")
+    os.makedirs(landing)
+    t1 = "2019-01-01 10:00:00"
+    row = (1, "2019-01-01 09:00:00", 7, 1, "$10.00", 3, 5411, None)
+    other = (1, "2019-01-01 09:00:00", 7, 1, "$11.00", 3, 5411, None)  # same id, different amount: kept
+    junk = (2, "unknown", 7, 1, "$1.00", 3, 5411, None)  # quarantined
+
+    def land(rows, name, ts):
+        df = spark.createDataFrame(rows, SCHEMA).withColumn("ingested_at", F.to_timestamp(F.lit(ts)))
+        df.coalesce(1).write.mode("overwrite").parquet(os.path.join(landing, name))
+        return df.schema
+
+    schema = land([row] * 50 + [junk], "part-1", t1)
+    src = os.path.join(landing, "*")
+    first = jobs.dedupe(spark, src, schema, out)
+    land([row, row, other], "part-2", t1)  # re-delivered copies after a restart
+    second = jobs.dedupe(spark, src, schema, out)
+    again = jobs.dedupe(spark, src, schema, out)
+    assert first.count() == 1
+    amounts = sorted(float(r.amount) for r in second.collect())
+    assert amounts == [10.0, 11.0]
+    assert again.count() == 2
