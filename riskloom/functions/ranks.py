@@ -181,6 +181,25 @@ def exact_quantiles(
     ``(*by, feature, prob, value)``.
     """
     by = list(by)
+    if n_rows is None:
+        n_rows = df.count()
+    if n_rows <= settings.rows_per_bucket:
+        # Few enough values for one task: Spark's exact percentile (same
+        # linear interpolation) in a single aggregate.
+        probs_col = F.array(*[F.lit(float(p)) for p in probs])
+        stacked = df.select(
+            *by,
+            F.explode(
+                F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in value_cols])
+            ).alias("s"),
+        ).select(*by, "s.feature", "s.value")
+        agg = stacked.groupBy(*by, "feature").agg(F.percentile("value", probs_col).alias("q"))
+        return agg.select(*by, "feature", F.posexplode("q").alias("i", "value")).select(
+            *by,
+            "feature",
+            F.element_at(probs_col, F.col("i") + 1).alias("prob"),
+            "value",
+        )
     pos = value_positions(df, value_cols, by, settings, n_rows)
     targets = F.array(
         *[
