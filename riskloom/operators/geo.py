@@ -62,7 +62,7 @@ def _lloyd_refine(points: DataFrame, centroids: list[tuple[int, float, float]],
 
 
 def fit_geo_clusters(
-    users: DataFrame, k: int = 10, restarts: int = 10, seed: int = 42, max_iter: int = 100, parallel_restarts: int = 4
+    users: DataFrame, k: int = 10, restarts: int = 10, seed: int = 42, max_iter: int = 100, parallel_restarts: int = 10
 ) -> DataFrame:
     """Fit ``k`` centroids; returns ``(geo_cluster, latitude, longitude)``."""
     spark = users.sparkSession
@@ -71,7 +71,7 @@ def fit_geo_clusters(
     vec = vec.select("features").persist()
 
     def fit(i: int):
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-9, featuresCol="features").fit(vec)
+        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-6, featuresCol="features").fit(vec)
         return model.summary.trainingCost, i, model
 
     try:
