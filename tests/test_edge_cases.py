@@ -106,3 +106,24 @@ def test_notice_keeps_the_unclipped_score(spark):
     assert prof[2].discount == pytest.approx(0.8) and prof[2].adjusted_risk == pytest.approx(3.125)
     assert prof[2].risk_score == 5 and prof[2].notice_base == 12 and prof[2].notice_adjusted == 3
     assert prof[8].reasons == "High Discipline" and prof[8].risk_score == 74 and prof[8].decision == "REJECT"
+
+
+def test_feature_store_merge_is_idempotent_and_matches_a_rebuild(spark):
+    import tempfile
+
+    from riskloom.plans.refresh import FeatureStore
+
+    users = clean_users(spark.createDataFrame(USERS, USER_SCHEMA))
+    txns = clean_transactions(spark.createDataFrame(TXNS, TXN_SCHEMA))
+    old, new = txns.where("transaction_time < '2024-01-15'"), txns.where("transaction_time >= '2024-01-15'")
+    store = FeatureStore(spark, users, tempfile.mkdtemp(prefix="riskloom-store-"))
+    store.merge(old, "old")
+    first = {r.client_id: r for r in store.merge(new, "new").collect()}
+    again = {r.client_id: r for r in store.merge(new, "new").collect()}
+    rebuilt = FeatureStore(spark, users, tempfile.mkdtemp(prefix="riskloom-store-"))
+    full = {r.client_id: r for r in rebuilt.merge(txns, "all").collect()}
+    assert sorted(first) == sorted(full) == sorted(again)
+    for cid in full:
+        for c in FEATURE_COLUMNS:
+            assert first[cid][c] == pytest.approx(full[cid][c], rel=1e-12, abs=1e-12)
+            assert again[cid][c] == first[cid][c]
