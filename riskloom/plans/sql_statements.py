@@ -108,7 +108,7 @@ raw2 AS (
   SELECT *,
     (yearly_income * activity_years - txn_sum) / (yearly_income * activity_years + 1e-6) AS estimated_savings_rate,
     CASE WHEN total_debt = 0 THEN 1 ELSE 0 END AS is_debt_free,
-    coalesce(greatest(0.0, 30.0 - current_age) + 1.5 * greatest(0.0, current_age - 60.0), 0.0) AS age_risk
+    coalesce(greatest(0.0, 30.0 - current_age) + 1.5 * greatest(0.0, current_age - 60.0), 0.0)::DOUBLE AS age_risk
   FROM raw
 ),
 raw3 AS (
@@ -204,7 +204,7 @@ SQL_STATEMENTS: dict[str, str] = {
         """, f AS (SELECT coalesce(financial_discipline_score, 0) AS d, coalesce(age_cushion_interaction, 0) AS a,
                          coalesce(txn_regularity_days, 0) AS g FROM ranked)
            SELECT * FROM (
-             SELECT 'financial_discipline_score' AS feature, 0.01 AS prob, quantile_cont(d, 0.01) AS value FROM f
+             SELECT 'financial_discipline_score' AS feature, 0.01::DOUBLE AS prob, quantile_cont(d, 0.01) AS value FROM f
              UNION ALL SELECT 'financial_discipline_score', 0.99, quantile_cont(d, 0.99) FROM f
              UNION ALL SELECT 'age_cushion_interaction', 0.01, quantile_cont(a, 0.01) FROM f
              UNION ALL SELECT 'age_cushion_interaction', 0.99, quantile_cont(a, 0.99) FROM f
@@ -335,7 +335,7 @@ SQL_STATEMENTS: dict[str, str] = {
              FROM txns GROUP BY client_id) WHERE rank <= 20""",
     ),
     "duplicate_transactions": """
-        SELECT txn_id, sum(n) AS copies, count(*) = 1 AS identical
+        SELECT txn_id, sum(n)::BIGINT AS copies, count(*) = 1 AS identical
         FROM (SELECT *, count(*) AS n FROM card_transactions GROUP BY ALL)
         GROUP BY txn_id HAVING sum(n) >= 2""",
     "late_arrivals": _with(
