@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from riskloom.operators.cleaning import prepare_users as fill_users
 from riskloom.plans.inputs import load_inputs
 from riskloom.sources.raw import input_fingerprint
-from riskloom.session import work_dir
+from riskloom.session import run_folder
 from riskloom.sources import raw as rawsrc
 from riskloom.sources.model_store import write_table
 
@@ -20,7 +20,7 @@ from riskloom.sources.model_store import write_table
 def _out(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> str:
     if out_dir:
         return f"{out_dir.rstrip('/')}/{name}"
-    return f"{work_dir(spark)}/clean-{input_fingerprint(spark, data_dir)}/{name}"
+    return run_folder(spark, "clean", input_fingerprint(spark, data_dir)) + f"/{name}"
 
 
 def ingest_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

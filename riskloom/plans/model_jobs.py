@@ -14,7 +14,7 @@ from riskloom.operators.features import FEATURE_COLUMNS, MODEL_COLUMNS
 from riskloom.plans.feature_jobs import _final
 from riskloom.plans.inputs import load_inputs
 from riskloom.plans.pipeline import pipeline_for
-from riskloom.session import scratch_path, work_dir
+from riskloom.session import run_folder, scratch_path
 from riskloom.sources import model_store
 from riskloom.sources.raw import input_fingerprint
 
@@ -229,7 +229,7 @@ def _active_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = load_inputs(spark, data_dir)
 
     def fit() -> DataFrame:
-        path = f"{work_dir(spark)}/geo-{input_fingerprint(spark, data_dir)}/centroids"
+        path = run_folder(spark, "geo", input_fingerprint(spark, data_dir)) + "/centroids"
         model_store.write_table(geo.fit_geo_clusters(inp.active), path)
         return spark.read.parquet(path)
 

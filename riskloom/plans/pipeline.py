@@ -27,7 +27,7 @@ from riskloom.operators import geo, isolation, scaling, scoring
 from riskloom.operators.features import FEATURE_COLUMNS, MODEL_COLUMNS, behavioral_features
 from riskloom.operators.split import TEST, TRAIN, split_users
 from riskloom.plans.inputs import Inputs, load_inputs
-from riskloom.session import materialize, work_dir
+from riskloom.session import materialize, run_folder
 from riskloom.sources import model_store
 from riskloom.sources.raw import input_fingerprint
 
@@ -60,7 +60,7 @@ class CreditRiskPipeline:
         self.settings = settings or PipelineSettings()
         self.inputs: Inputs = load_inputs(spark, data_dir, self.settings.ranks)
         if out_dir is None:
-            out_dir = f"{work_dir(spark)}/credit-risk-{input_fingerprint(spark, data_dir)}"
+            out_dir = run_folder(spark, "credit-risk", input_fingerprint(spark, data_dir))
         self.out_dir = out_dir.rstrip("/")
 
     # -------------------------------------------------------------- paths

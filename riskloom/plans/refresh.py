@@ -22,7 +22,7 @@ from riskloom.operators.cleaning import income_medians, prepare_users
 from riskloom.operators.features import FEATURE_COLUMNS, behavioral_features
 from riskloom.plans.inputs import ONE_COHORT, load_inputs
 from riskloom.sources.raw import input_fingerprint
-from riskloom.session import work_dir
+from riskloom.session import run_folder
 from riskloom.sources.model_store import table_done
 
 BY = ["cohort"]
@@ -89,7 +89,7 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str, cutoff: str
     """Build the feature table from rows landed before ``cutoff``, then merge
     the rows landed at or after it; the result equals a full rebuild."""
     inp = load_inputs(spark, data_dir)
-    folder = f"{work_dir(spark)}/feature-store-{input_fingerprint(spark, data_dir)}"
+    folder = run_folder(spark, "feature-store", input_fingerprint(spark, data_dir))
     store = FeatureStore(spark, inp.users, folder, inp.settings)
     c = F.to_timestamp(F.lit(cutoff))
     store.merge(inp.transactions.where(F.col("ingested_at") < c), f"before {cutoff}")

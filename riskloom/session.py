@@ -8,9 +8,11 @@ that later stages reread.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,3 +69,22 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+@lru_cache(maxsize=1)
+def code_fingerprint() -> str:
+    """Hash of this package's source, so outputs of older code are not reused."""
+    root = os.path.dirname(os.path.abspath(__file__))
+    h = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith((".py", ".sql")):
+                with open(os.path.join(folder, name), "rb") as f:
+                    h.update(name.encode())
+                    h.update(f.read())
+    return h.hexdigest()[:10]
+
+
+def run_folder(spark: SparkSession, kind: str, input_key: str) -> str:
+    """Folder for one kind of job output over one set of inputs and this code."""
+    return f"{work_dir(spark)}/{kind}-{input_key}-{code_fingerprint()}"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.plans.pipeline import pipeline_for
 from riskloom.sources.raw import input_fingerprint
-from riskloom.session import work_dir
+from riskloom.session import run_folder
 from riskloom.sources.raw import read_table
 from riskloom.streaming import jobs
 
@@ -21,7 +21,7 @@ def _landing(spark: SparkSession, data_dir: str, table: str):
 
 
 def _state(spark: SparkSession, data_dir: str, name: str) -> str:
-    return f"{work_dir(spark)}/streams-{input_fingerprint(spark, data_dir)}/{name}"
+    return run_folder(spark, "streams", input_fingerprint(spark, data_dir)) + f"/{name}"
 
 
 def stream_ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
