@@ -423,3 +423,13 @@ SQL_STATEMENTS["card_error_summary"] = _with(
        SELECT error, count(DISTINCT rid) AS txn_count, count(*) AS occurrences
        FROM parts WHERE error <> '' GROUP BY error""",
 ).replace("\n, parts AS", ",\nparts AS")
+COUNTED_COPIES = _DEDUPED.replace(
+    "deduped_raw AS (SELECT DISTINCT * FROM card_transactions)",
+    "deduped_raw AS (SELECT *, count(*) AS copies FROM card_transactions GROUP BY ALL)",
+)
+SQL_STATEMENTS["dedupe_transactions"] = _with(
+    COUNTED_COPIES,
+    """SELECT txn_id, client_id, card_id, ts AS transaction_time, coalesce(amt, 0::DECIMAL(18,2)) AS amount,
+              amt IS NOT NULL AS amount_parsed, mcc, merchant_id, timezone('UTC', ingested_at) AS ingested_at, copies
+       FROM dparsed WHERE date IS NULL OR ts IS NOT NULL""",
+)
