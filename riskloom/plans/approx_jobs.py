@@ -9,8 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import math
+
 import numpy as np
 import pandas as pd
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from riskloom.functions.columns import month_of
@@ -75,10 +78,12 @@ def approx_income_pct_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based percentile ranks of income and debt for large cohorts.
 
     A grid of ``RANK_GRID + 1`` approximate quantiles per column (one bounded
-    aggregate, shipped with the function) locates every value: the grid
-    points below v and at or below v bracket its rank, and their midpoint is
-    the average-tie rank. Rank error stays under 1 / (2 grid) plus the
-    quantile error. Equal values always get equal ranks.
+    aggregate) locates every value: the grid points below v and at or below v
+    bracket its rank, and their midpoint is the average-tie rank. The lookup
+    is a binary search (``Bucketizer``) over the distinct grid values plus
+    literal arrays of cumulative counts, all in the JVM. Rank error stays
+    under 1 / (2 grid) plus the quantile error. Equal values always get
+    equal ranks.
     """
     inp = load_inputs(spark, data_dir)
     users = inp.prepared_users.select(
@@ -91,31 +96,39 @@ def approx_income_pct_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("inc").alias("ni"),
         F.count("debt").alias("nd"),
     ).first()
-    grid_inc, grid_debt = np.asarray(row["gi"] or [], dtype=float), np.asarray(row["gd"] or [], dtype=float)
-    n_inc, n_debt = max(int(row["ni"]), 1), max(int(row["nd"]), 1)
-
-    def locate(grid: np.ndarray, n: int, v: pd.Series) -> pd.Series:
-        x = v.to_numpy(dtype=float)
-        if grid.size == 0:
-            return pd.Series(np.full(x.shape, np.nan))
-        steps = grid.size - 1
-        below = np.clip((np.searchsorted(grid, x, side="left") - 0.5) / steps, 0.0, 1.0)
-        at_or_below = np.clip((np.searchsorted(grid, x, side="right") - 0.5) / steps, 0.0, 1.0)
-        return pd.Series(np.minimum((below + at_or_below) / 2.0 + 0.5 / n, 1.0))
-
-    @F.pandas_udf("double")
-    def income_rank(v: pd.Series) -> pd.Series:
-        return locate(grid_inc, n_inc, v)
-
-    @F.pandas_udf("double")
-    def debt_rank(v: pd.Series) -> pd.Series:
-        return locate(grid_debt, n_debt, v)
-
-    return users.select(
-        "client_id",
-        F.when(F.col("inc").isNotNull(), income_rank("inc")).alias("income_pct_rank"),
-        F.when(F.col("debt").isNotNull(), debt_rank("debt")).alias("debt_pct_rank"),
-    )
+    located = users
+    out = []
+    for col, grid, n, name in (("inc", row["gi"], row["ni"], "income_pct_rank"), ("debt", row["gd"], row["nd"], "debt_pct_rank")):
+        located, rank = _grid_rank(located, col, [float(g) for g in (grid or [])], max(int(n), 1))
+        out.append(rank.alias(name))
+    return located.select("client_id", *out)
+
+
+def _grid_rank(df: DataFrame, col: str, grid: list[float], n: int):
+    """Approximate average-tie rank of ``col`` from a sorted quantile grid."""
+    if not grid:
+        return df, F.lit(None).cast("double")
+    values, counts = np.unique(np.asarray(grid), return_counts=True)
+    steps = float(len(grid) - 1) or 1.0
+    # Bucket j holds v in [splits[j], splits[j+1]) with splits = -inf, values..., +inf.
+    at_or_below = np.concatenate([[0], np.cumsum(counts)])
+    bucket = f"_b_{col}"
+    filled = f"_f_{col}"
+    df = df.withColumn(filled, F.coalesce(F.col(col), F.lit(0.0)))
+    df = Bucketizer(
+        splits=[-math.inf, *values.tolist(), math.inf], inputCol=filled, outputCol=bucket, handleInvalid="keep"
+    ).transform(df).drop(filled)
+    j = F.col(bucket).cast("int")
+    le = F.element_at(F.array(*[F.lit(int(c)) for c in at_or_below]), j + 1)
+    lower = F.element_at(F.array(F.lit(None).cast("double"), *[F.lit(float(v)) for v in values]), j + 1)
+    mult = F.element_at(F.array(F.lit(0), *[F.lit(int(c)) for c in counts]), j + 1)
+    lt = le - F.when(F.col(col) == lower, mult).otherwise(F.lit(0))
+
+    def share(c):
+        return F.least(F.greatest((c - 0.5) / steps, F.lit(0.0)), F.lit(1.0))
+
+    rank = F.when(F.col(col).isNotNull(), F.least((share(lt) + share(le)) / 2.0 + 0.5 / n, F.lit(1.0)))
+    return df, rank
 
 
 def approx_top_merchants(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
