@@ -122,9 +122,24 @@ def client_activity(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.sum("distress_n").alias("distress_txn_count"),
         F.sum("gambling_sum").cast(MONEY_SUM).alias("gambling_sum"),
         F.sum("wants_sum").cast(MONEY_SUM).alias("wants_sum"),
+        # At most one entry per calendar month of the data's span.
+        F.collect_set("month").alias("months"),
     )
 
 
+def calendar_from_clients(clients: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per cohort: month-axis length and latest time, from ``client_activity``.
+
+    Reads the client-level table instead of the day rows, so the day rows
+    are shuffled only once per feature job.
+    """
+    by = list(by)
+    months = clients.select(*by, F.explode("months").alias("month")).distinct()
+    m = months.groupBy(*by).agg(F.count(F.lit(1)).alias("axis_months"))
+    latest = clients.groupBy(*by).agg(F.max("last_time").alias("cohort_last_time"))
+    return m.join(latest, by, "full")
+
+
 def cohort_calendar(days: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per cohort: the month-axis length M and the latest transaction time L.
 
@@ -259,6 +274,7 @@ __all__ = [
     "merge_daily_activity",
     "client_activity",
     "cohort_calendar",
+    "calendar_from_clients",
     "client_features_raw",
     "monthly_spend",
     "transaction_gaps",

@@ -22,7 +22,7 @@ from riskloom.functions.ranks import (
     percent_ranks,
     quantile_columns,
 )
-from riskloom.operators.activity import client_activity, client_features_raw, cohort_calendar
+from riskloom.operators.activity import calendar_from_clients, client_activity, client_features_raw
 from riskloom.session import materialize
 
 FEATURE_COLUMNS = (
@@ -69,8 +69,10 @@ def raw_user_features(days: DataFrame, users: DataFrame, by: Sequence[str]) -> D
     ``users`` the prepared users; both carry the ``by`` columns.
     """
     by = list(by)
-    clients = client_activity(days, by)
-    calendar = cohort_calendar(days, by)
+    # The client-level table is holder-sized; writing it once means the day
+    # rows are shuffled a single time for both the totals and the calendar.
+    clients = materialize(client_activity(days, by), "client-activity")
+    calendar = calendar_from_clients(clients, by)
     raw = client_features_raw(clients, calendar, by)
     u = users.select(*by, "client_id", "current_age", "yearly_income", "total_debt")
     f = u.join(raw, [*by, "client_id"], "left")
