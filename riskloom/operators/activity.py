@@ -140,19 +140,6 @@ def calendar_from_clients(clients: DataFrame, by: Sequence[str]) -> DataFrame:
     return m.join(latest, by, "full")
 
 
-def cohort_calendar(days: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per cohort: the month-axis length M and the latest transaction time L.
-
-    One row per cohort; joined back with a broadcast.
-    """
-    by = list(by)
-    timed = days.where(F.col("day").isNotNull())
-    months = timed.select(*by, month_of(F.col("t_min")).alias("month")).distinct()
-    m = months.groupBy(*by).agg(F.count(F.lit(1)).alias("axis_months"))
-    latest = timed.groupBy(*by).agg(F.max("t_max").alias("cohort_last_time"))
-    return m.join(latest, by, "full")
-
-
 def client_features_raw(clients: DataFrame, calendar: DataFrame, by: Sequence[str]) -> DataFrame:
     """Raw per-client behavioural values from ``client_activity`` and the
     cohort calendar (``axis_months``, ``cohort_last_time``).
@@ -273,7 +260,6 @@ __all__ = [
     "daily_activity",
     "merge_daily_activity",
     "client_activity",
-    "cohort_calendar",
     "calendar_from_clients",
     "client_features_raw",
     "monthly_spend",
