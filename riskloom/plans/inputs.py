@@ -45,10 +45,21 @@ class Inputs:
     def raw_loan_requests(self) -> DataFrame:
         return self._memo("raw_loans", lambda: rawsrc.read_loan_requests(self.spark, self.data_dir))
 
+    @property
+    def clean_wide(self) -> DataFrame:
+        """Valid transactions, parsed once and written: the cleaned columns plus
+        the descriptive ones reports read (merchant place, entry mode, errors).
+
+        Every later job reads these typed columns instead of parsing text again.
+        """
+        return self._memo(
+            "clean_wide", lambda: materialize(rawsrc.clean_transactions_wide(self.raw_transactions), "clean-transactions")
+        )
+
     @property
     def transactions(self) -> DataFrame:
         """Valid, cleaned transactions (quarantined rows left out)."""
-        return self._memo("txns", lambda: rawsrc.clean_transactions(self.raw_transactions))
+        return self._memo("txns", lambda: self.clean_wide.select(*rawsrc.CLEAN_TRANSACTION_COLUMNS))
 
     @property
     def users(self) -> DataFrame:
