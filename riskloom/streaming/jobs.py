@@ -14,7 +14,8 @@ each key.
 - ``dedupe``: rows equal in every column pass once. Copies collapse inside a
   batch first; earlier batches are checked only within the batch's range of
   landing times, which copies share.
-- ``loan_decisions``: requests decided once each against a fixed profile table.
+- ``loan_decisions``: requests decided once each against a fixed profile table,
+  with the same copy handling as ``dedupe``.
 """
 
 from __future__ import annotations
@@ -30,7 +31,6 @@ from riskloom.session import prepare_session
 from riskloom.sources import raw as rawsrc
 
 MONEY_SUM = "decimal(28,2)"
-DEDUPE_WATERMARK = "1 day"
 
 
 def read_landing(
@@ -171,43 +171,47 @@ def monthly_spend(
 def dedupe(
     spark: SparkSession, source: str, schema: StructType, out_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Pass each distinct raw row once; clean the passed rows.
-
-    Each micro-batch first collapses its own copies with a map-side combine,
-    so a row landing many times never loads one task. It then drops rows
-    already passed by earlier batches: copies are equal in every column,
-    landing time included, so only passed rows whose landing time lies in
-    this batch's range can match, and Parquet statistics prune the rest.
-    Passed rows are written per batch id, so a replayed batch rewrites
-    exactly its own rows.
-    """
+    """Pass each distinct raw row once; clean the passed rows."""
     prepare_session(spark)
     raw = read_landing(spark, source, schema, max_files_per_trigger)
     cols = [f.name for f in schema.fields]
-    passed_dir = f"{out_dir}/passed"
     clean_w = _batch_writer(out_dir, "deduped")
-    passed_w = _batch_writer(out_dir, "passed")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        distinct = batch.dropDuplicates(cols)
-        if "ingested_at" in cols:
-            lo, hi = distinct.agg(F.min("ingested_at"), F.max("ingested_at")).first()
-        else:
-            lo = hi = None
-        earlier = _passed_before(spark, passed_dir, batch_id, lo, hi, cols)
-        if earlier is not None:
-            cond = [distinct[c].eqNullSafe(earlier[c]) for c in cols]
-            distinct = distinct.join(earlier, cond, "left_anti")
-        distinct = distinct.persist()
-        passed_w(distinct, batch_id)
-        clean_w(rawsrc.clean_transactions(distinct), batch_id)
-        distinct.unpersist()
+        fresh = new_distinct_rows(batch, batch_id, cols, "ingested_at", f"{out_dir}/passed")
+        clean_w(rawsrc.clean_transactions(fresh), batch_id)
+        fresh.unpersist()
 
     _run(raw, out_dir, "dedupe", write)
     return read_appends(spark, out_dir, "deduped", _CLEAN_SCHEMA).select(*rawsrc.CLEAN_TRANSACTION_COLUMNS)
 
 
-def _passed_before(spark: SparkSession, passed_dir: str, batch_id: int, lo, hi, cols) -> DataFrame | None:
+def new_distinct_rows(batch: DataFrame, batch_id: int, cols: list[str], time_col: str | None, passed_dir: str) -> DataFrame:
+    """Rows of a micro-batch not seen before, each once; records them as passed.
+
+    The batch first collapses its own copies with a map-side combine, so a
+    row landing many times never loads one task. Rows passed by earlier
+    batches are then dropped: copies are equal in every column, ``time_col``
+    included, so only passed rows whose time lies in this batch's range can
+    match, and Parquet statistics prune the rest. Passed rows are written per
+    batch id, so a replayed batch rewrites exactly its own rows. The result
+    is persisted; the caller unpersists it.
+    """
+    spark = batch.sparkSession
+    distinct = batch.dropDuplicates(cols)
+    lo = hi = None
+    if time_col and time_col in cols:
+        lo, hi = distinct.agg(F.min(time_col), F.max(time_col)).first()
+    earlier = _passed_before(spark, passed_dir, batch_id, time_col, lo, hi, cols)
+    if earlier is not None:
+        cond = [distinct[c].eqNullSafe(earlier[c]) for c in cols]
+        distinct = distinct.join(earlier, cond, "left_anti")
+    distinct = distinct.persist()
+    distinct.write.mode("overwrite").parquet(f"{passed_dir}/batch_id={batch_id}")
+    return distinct
+
+
+def _passed_before(spark: SparkSession, passed_dir: str, batch_id: int, time_col, lo, hi, cols) -> DataFrame | None:
     """Rows passed by earlier batches that could equal a row of this batch."""
     try:
         passed = spark.read.parquet(passed_dir)
@@ -215,7 +219,7 @@ def _passed_before(spark: SparkSession, passed_dir: str, batch_id: int, lo, hi,
         return None
     passed = passed.where(F.col("batch_id") < batch_id)
     if lo is not None:
-        passed = passed.where(F.col("ingested_at").between(lo, hi))
+        passed = passed.where(F.col(time_col).between(lo, hi))
     return passed.select(*cols)
 
 
@@ -233,19 +237,16 @@ def loan_decisions(
     """Decide each distinct request once against the (fixed) risk profiles."""
     prepare_session(spark)
     req = read_landing(spark, source, schema, max_files_per_trigger)
-    if "requested_at" in req.columns:
-        req = req.withWatermark("requested_at", DEDUPE_WATERMARK)
-    # Copies are equal in every column, so deduplicating on the id and the
-    # watermark column drops them while letting the state expire.
-    keys = ["request_id", "requested_at"] if "requested_at" in req.columns else ["request_id"]
-    distinct = req.dropDuplicates(keys)
+    cols = [f.name for f in schema.fields]
     scores = profiles.select("client_id", "risk_score")
     writer = _batch_writer(out_dir, "decisions")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        writer(decide_requests(batch, scores), batch_id)
+        fresh = new_distinct_rows(batch, batch_id, cols, "requested_at", f"{out_dir}/passed")
+        writer(decide_requests(fresh, scores), batch_id)
+        fresh.unpersist()
 
-    _run(distinct, out_dir, "loan_decisions", write)
+    _run(req, out_dir, "loan_decisions", write)
     return read_appends(
         spark,
         out_dir,

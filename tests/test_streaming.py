@@ -69,3 +69,13 @@ def test_dedupe_passes_each_row_once_across_restarts(spark):
     amounts = sorted(float(r.amount) for r in second.collect())
     assert amounts == [10.0, 11.0]
     assert again.count() == 2
+
+
+def test_streamed_decisions_equal_the_batch_decisions(spark, data_root):
+    from riskloom.plans import model_jobs
+    from riskloom.streaming import queries
+
+    d = f"{data_root}/odd"
+    batch = sorted(map(tuple, model_jobs.decide_loan_requests(spark, d).collect()))
+    streamed = sorted(map(tuple, queries.stream_loan_decisions(spark, d).collect()))
+    assert streamed == batch and len({r[0] for r in batch}) == len(batch)
