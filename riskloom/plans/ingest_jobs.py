@@ -14,7 +14,7 @@ from riskloom.plans.inputs import load_inputs
 from riskloom.sources.raw import input_fingerprint
 from riskloom.session import run_folder
 from riskloom.sources import raw as rawsrc
-from riskloom.sources.model_store import write_table
+from riskloom.sources.model_store import table_done, write_table
 
 
 def _out(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> str:
@@ -26,15 +26,25 @@ def _out(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) ->
 def ingest_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate and clean raw transactions; quarantine impossible dates.
 
-    Writes the clean table and a side table of quarantined raw rows with a
-    reason, then returns the clean table as written.
+    One pass over the raw rows writes the landed table partitioned by
+    ``quarantined``: its ``false`` partition is the clean table and its
+    ``true`` partition the quarantine side table (rows unchanged, with a
+    reason). Returns the clean table as written.
     """
     inp = load_inputs(spark, data_dir)
     raw = inp.raw_transactions
-    clean_path = _out(spark, data_dir, out_dir, "transactions")
-    write_table(rawsrc.clean_transactions(raw), clean_path)
-    write_table(rawsrc.quarantined_transactions(raw), _out(spark, data_dir, out_dir, "quarantine"))
-    return spark.read.parquet(clean_path).select(*rawsrc.CLEAN_TRANSACTION_COLUMNS)
+    path = _out(spark, data_dir, out_dir, "landed_transactions")
+    write_table(rawsrc.landed_transactions(raw), path, partition_by=["quarantined"])
+    return rawsrc.clean_from_landed(spark.read.parquet(path))
+
+
+def quarantined_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The quarantine side table written by ``ingest_transactions``."""
+    inp = load_inputs(spark, data_dir)
+    path = _out(spark, data_dir, out_dir, "landed_transactions")
+    if not table_done(spark, path):
+        ingest_transactions(spark, data_dir, out_dir)
+    return rawsrc.quarantine_from_landed(spark.read.parquet(path), inp.raw_transactions.columns)
 
 
 def ingest_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -151,6 +151,52 @@ def quarantined_transactions(raw: DataFrame) -> DataFrame:
     )
 
 
+def landed_transactions(raw: DataFrame) -> DataFrame:
+    """Every raw row once, parsed, with a ``quarantined`` flag: one pass serves
+    both the clean table and the quarantine side table.
+
+    Raw columns keep their names and values, except that the raw amount text
+    is kept as ``amount_text``; the parsed ``transaction_time``, ``amount``
+    and ``amount_parsed`` sit beside them.
+    """
+    p = with_parsed_transaction(raw)
+    raw_cols = [F.col(c).alias("amount_text") if c == "amount" else F.col(c) for c in raw.columns]
+    return p.select(
+        *raw_cols,
+        "transaction_time",
+        F.coalesce(F.col("_amount"), F.lit(0).cast("decimal(18,2)")).alias("amount"),
+        F.col("_amount").isNotNull().alias("amount_parsed"),
+        F.when(~F.col("is_valid"), F.lit("invalid_date")).alias("quarantine_reason"),
+        (~F.col("is_valid")).alias("quarantined"),
+    )
+
+
+def _quarantined_flag() -> F.Column:
+    # Partition values may be read back as text; compare the text form.
+    return F.lower(F.col("quarantined").cast("string")) == F.lit("true")
+
+
+def clean_from_landed(landed: DataFrame) -> DataFrame:
+    """The clean transaction table from the landed table (pruned partition)."""
+    return landed.where(~_quarantined_flag()).select(
+        F.col("txn_id").cast("bigint").alias("txn_id"),
+        F.col("client_id").cast("bigint").alias("client_id"),
+        F.col("card_id").cast("bigint").alias("card_id"),
+        "transaction_time",
+        "amount",
+        "amount_parsed",
+        F.col("mcc").cast("int").alias("mcc"),
+        F.col("merchant_id").cast("bigint").alias("merchant_id"),
+        F.col("ingested_at").cast("timestamp").alias("ingested_at"),
+    )
+
+
+def quarantine_from_landed(landed: DataFrame, raw_columns) -> DataFrame:
+    """Quarantined raw rows, unchanged, with their reason (pruned partition)."""
+    cols = [F.col("amount_text").alias("amount") if c == "amount" else F.col(c) for c in raw_columns]
+    return landed.where(_quarantined_flag()).select(*cols, "quarantine_reason")
+
+
 def transaction_defects(raw: DataFrame) -> DataFrame:
     """Per raw row: flags for each kind of defect (quality monitoring)."""
     p = with_parsed_transaction(raw)

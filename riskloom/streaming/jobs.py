@@ -7,8 +7,8 @@ folder: restarts neither lose nor repeat rows. Readers take the union of the
 batch folders (appends) or, for running aggregates, the newest version of
 each key.
 
-- ``ingest``: validate and clean rows as they land; impossible dates go to a
-  quarantine table with a reason. No row is dropped for lateness.
+- ``ingest``: validate and clean rows as they land; impossible dates go to the
+  quarantine partition with a reason. No row is dropped for lateness.
 - ``client_totals`` / ``monthly_spend``: running aggregates in the state
   store, emitted in update mode; months long closed are updated too.
 - ``dedupe``: rows equal in every column pass once. Copies collapse inside a
@@ -98,20 +98,31 @@ def read_latest(spark: SparkSession, out_dir: str, table: str, keys: list[str],
 def ingest(
     spark: SparkSession, source: str, schema: StructType, out_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Clean rows as they land; returns the clean table written so far."""
+    """Clean rows as they land; returns the clean table written so far.
+
+    Each micro-batch is parsed once and written to the landed table
+    partitioned by ``quarantined``: clean rows and the quarantine side table
+    (rows unchanged, with a reason) come from the same write.
+    """
     prepare_session(spark)
     raw = read_landing(spark, source, schema, max_files_per_trigger)
-    clean_w = _batch_writer(out_dir, "clean")
-    quarantine_w = _batch_writer(out_dir, "quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        clean_w(rawsrc.clean_transactions(batch), batch_id)
-        quarantine_w(rawsrc.quarantined_transactions(batch), batch_id)
-        batch.unpersist()
+        rawsrc.landed_transactions(batch).write.mode("overwrite").partitionBy("quarantined").parquet(
+            f"{out_dir}/landed/batch_id={batch_id}"
+        )
 
     _run(raw, out_dir, "ingest", write)
-    return read_appends(spark, out_dir, "clean", _CLEAN_SCHEMA).select(*rawsrc.CLEAN_TRANSACTION_COLUMNS)
+    try:
+        landed = spark.read.parquet(f"{out_dir}/landed")
+    except Exception:
+        return spark.createDataFrame([], _CLEAN_SCHEMA)
+    return rawsrc.clean_from_landed(landed)
+
+
+def quarantined(spark: SparkSession, out_dir: str, raw_columns) -> DataFrame:
+    """The quarantine side table of an ``ingest`` stream."""
+    return rawsrc.quarantine_from_landed(spark.read.parquet(f"{out_dir}/landed"), raw_columns)
 
 
 _CLEAN_SCHEMA = (

@@ -40,7 +40,9 @@ def test_ingest_and_totals_survive_restart(spark):
     again = jobs.ingest(spark, src, schema, out)  # a rerun with nothing new changes nothing
     assert sorted(r.txn_id for r in clean.collect()) == [1, 3, 4, 4]
     assert sorted(r.txn_id for r in again.collect()) == [1, 3, 4, 4]
-    assert spark.read.parquet(os.path.join(out, "quarantine")).count() == 1
+    side = jobs.quarantined(spark, out, schema.fieldNames()).collect()
+    assert len(side) == 1 and side[0].date == "TBD" and side[0].amount == "$5.00"
+    assert side[0].quarantine_reason == "invalid_date"
     assert totals[7].txn_count == 3 and float(totals[7].txn_sum) == 5.0
     assert totals[8].txn_count == 1 and totals[8].last_time is None
 
