@@ -25,6 +25,9 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    # Partitioned writes here have two values (quarantine flag, cohort): two
+    # open writers per task skip the sort a partitioned write otherwise needs.
+    spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", "2")
     return spark
 
 
