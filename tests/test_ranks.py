@@ -65,3 +65,18 @@ def test_row_positions_total_order(spark):
     expected = sorted(rows, key=lambda r: (r[1], r[2]))
     assert list(got["id"]) == [r[0] for r in expected]
     assert list(got["position"]) == list(range(100))
+
+
+def test_many_buckets_equal_one_bucket_on_real_users(spark, data_root):
+    from riskloom.plans.inputs import load_inputs
+
+    users = load_inputs(spark, f"{data_root}/sf0.01").prepared_users.withColumn("cohort", F.lit("all"))
+    cols = ["yearly_income", "total_debt"]
+    one = percent_ranks(users, ["client_id"], cols, by=["cohort"]).toPandas().set_index("client_id").sort_index()
+    many = percent_ranks(users, ["client_id"], cols, by=["cohort"], settings=RankSettings(rows_per_bucket=25))
+    many = many.toPandas().set_index("client_id").sort_index()
+    assert (one == many).all().all()
+    q_one = {(r.feature, r.prob): r.value for r in exact_quantiles(users, cols, [0.01, 0.5, 0.99], by=["cohort"]).collect()}
+    q_many = exact_quantiles(users, cols, [0.01, 0.5, 0.99], by=["cohort"], settings=RankSettings(rows_per_bucket=25))
+    for r in q_many.collect():
+        assert math.isclose(r.value, q_one[(r.feature, r.prob)], rel_tol=1e-12)
