@@ -101,6 +101,12 @@ def with_parsed_transaction(raw: DataFrame) -> DataFrame:
     )
 
 
+def _optional(raw: DataFrame, name: str, type_: str) -> F.Column:
+    """A column cast to ``type_``, or NULL of that type when the input lacks it."""
+    col = F.col(name) if name in raw.columns else F.lit(None)
+    return col.cast(type_).alias(name)
+
+
 def clean_transactions(raw: DataFrame) -> DataFrame:
     """Valid transactions, cleaned: the rows every other job reads.
 
@@ -109,18 +115,17 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     the text does not parse, with ``amount_parsed`` false.
     """
     p = with_parsed_transaction(raw).where(F.col("is_valid"))
-    cols = [
-        F.col("txn_id").cast("bigint") if "txn_id" in raw.columns else F.lit(None).cast("bigint").alias("txn_id"),
+    return p.select(
+        _optional(raw, "txn_id", "bigint"),
         F.col("client_id").cast("bigint").alias("client_id"),
-        F.col("card_id").cast("bigint") if "card_id" in raw.columns else F.lit(None).cast("bigint").alias("card_id"),
+        _optional(raw, "card_id", "bigint"),
         F.col("transaction_time"),
         F.coalesce(F.col("_amount"), F.lit(0).cast("decimal(18,2)")).alias("amount"),
         F.col("_amount").isNotNull().alias("amount_parsed"),
         F.col("mcc").cast("int").alias("mcc"),
-        F.col("merchant_id").cast("bigint") if "merchant_id" in raw.columns else F.lit(None).cast("bigint").alias("merchant_id"),
-        F.col("ingested_at").cast("timestamp") if "ingested_at" in raw.columns else F.lit(None).cast("timestamp").alias("ingested_at"),
-    ]
-    return p.select(*cols)
+        _optional(raw, "merchant_id", "bigint"),
+        _optional(raw, "ingested_at", "timestamp"),
+    )
 
 
 def clean_transactions_wide(raw: DataFrame) -> DataFrame:
