@@ -1,12 +1,12 @@
 """Incremental refresh of the one-cohort feature table.
 
 The expensive part of the features is reading transactions. The store keeps
-the day summary (one row per client and UTC day, all mergeable sums, counts
+day summaries (one row per client and UTC day, all mergeable sums, counts
 and extremes) next to the feature table. A merge summarises only the newly
-landed rows, folds them into the stored day summary, and recomputes the
-user-sized steps, which must see the whole cohort anyway: the month axis,
-the latest time, ranks and clip bounds change rows of users without new
-transactions. Old transactions are never read again.
+landed rows and appends that summary; the features are then recomputed from
+all summaries, because the month axis, the latest time, ranks and clip
+bounds change rows of users without new transactions. Old transactions are
+never read again, and a merge writes only its own day rows.
 
 Each merge is recorded by its batch id; merging the same batch again
 changes nothing.
@@ -14,6 +14,8 @@ changes nothing.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from riskloom.functions.ranks import DEFAULT_RANK_SETTINGS, RankSettings
@@ -30,28 +32,34 @@ DEFAULT_CUTOFF = "2019-07-01 00:00:00"
 
 
 class FeatureStore:
-    """Versioned day summary and feature table in one folder."""
+    """Day-summary deltas and versioned feature tables in one folder.
+
+    ``days/batch=<key>/`` holds the day summary of one merged batch, so a
+    merge writes only its own rows' summary. The current summary is the merge
+    of all batches; it is hash-partitioned by client first, so folding the
+    batches together, the gap window and the client totals share one shuffle.
+    """
 
     def __init__(self, spark: SparkSession, users: DataFrame, folder: str, settings: RankSettings = DEFAULT_RANK_SETTINGS):
         self.spark, self.users, self.folder, self.settings = spark, users, folder.rstrip("/"), settings
 
-    def _version(self) -> int:
-        v = 0
-        while table_done(self.spark, f"{self.folder}/features/v{v + 1}"):
-            v += 1
-        return v
+    @staticmethod
+    def _key(batch_id: str) -> str:
+        return hashlib.sha1(batch_id.encode()).hexdigest()[:16]
 
-    def _applied(self) -> set[str]:
+    def _applied(self) -> list[str]:
         path = f"{self.folder}/applied"
         if not table_done(self.spark, path):
-            return set()
-        return {r["batch_id"] for r in self.spark.read.parquet(path).collect()}
+            return []
+        return [r["batch_id"] for r in self.spark.read.parquet(path).orderBy("seq").collect()]
 
     def days(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/days/v{self._version()}")
+        """The current day summary: all merged batches folded together."""
+        deltas = self.spark.read.parquet(f"{self.folder}/days").drop("batch")
+        return merge_daily_activity(deltas.repartition("client_id"))
 
     def features(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/features/v{self._version()}")
+        return self.spark.read.parquet(f"{self.folder}/features/v{len(self._applied())}")
 
     def _features_from(self, days: DataFrame) -> DataFrame:
         active = self.users.join(days.select("client_id").distinct(), "client_id", "left_semi")
@@ -64,13 +72,10 @@ class FeatureStore:
         applied = self._applied()
         if batch_id in applied:
             return self.features()
-        v = self._version()
-        new_days = daily_activity(txns)
-        days = new_days if v == 0 else merge_daily_activity(self.days().unionByName(new_days))
-        days_path = f"{self.folder}/days/v{v + 1}"
-        days.write.mode("overwrite").parquet(days_path)
-        fresh = self._features_from(self.spark.read.parquet(days_path))
-        if v > 0:
+        # Rewriting this batch's own folder makes a rerun after a stop exact.
+        daily_activity(txns).write.mode("overwrite").parquet(f"{self.folder}/days/batch={self._key(batch_id)}")
+        fresh = self._features_from(self.days())
+        if applied:
             # Upsert by client_id: unchanged rows stay, new and changed rows replace.
             old = self.features()
             changed = fresh.exceptAll(old)
@@ -78,10 +83,12 @@ class FeatureStore:
                 fresh.select("client_id"), "client_id", "left_semi"
             )
             fresh = kept.unionByName(changed)
-        fresh.write.mode("overwrite").parquet(f"{self.folder}/features/v{v + 1}")
-        self.spark.createDataFrame([(b,) for b in sorted(applied | {batch_id})], "batch_id string").write.mode(
-            "overwrite"
-        ).parquet(f"{self.folder}/applied")
+        version = len(applied) + 1
+        fresh.write.mode("overwrite").parquet(f"{self.folder}/features/v{version}")
+        rows = [(b, i) for i, b in enumerate([*applied, batch_id])]
+        self.spark.createDataFrame(rows, "batch_id string, seq int").write.mode("overwrite").parquet(
+            f"{self.folder}/applied"
+        )
         return self.features()
 
 
