@@ -119,3 +119,43 @@ def test_approximate_queries_meet_their_bounds(spark, data_dir):
     est = {r.month: r.clients_estimate for r in approx_jobs.approx_distinct_clients_per_month(spark, data_dir).collect()}
     assert set(est) == set(exact_m)
     assert all(abs(est[m] - exact_m[m]) <= 0.05 * exact_m[m] for m in exact_m)
+
+
+def _rank_ok(values, v, p, tol):
+    """v is one of values, and some copy of it sits within tol * n of rank p * n."""
+    xs = sorted(values)
+    n = len(xs)
+    ranks = [i + 1 for i, x in enumerate(xs) if x == v]
+    return bool(ranks) and min(abs(r - p * n) for r in ranks) <= max(tol * n, 1)
+
+
+def test_approximate_quantiles_stay_within_their_rank_error(spark, data_dir):
+    active = ingest_jobs.active_users(spark, data_dir)
+    users = ingest_jobs.ingest_users(spark, data_dir).join(active, "client_id", "left_semi").collect()
+    inc = [float(r.yearly_income) for r in users if r.yearly_income is not None]
+    deciles = approx_jobs.approx_income_percentiles(spark, data_dir).orderBy("prob").collect()
+    assert [round(r.prob, 1) for r in deciles] == [round(0.1 * i, 1) for i in range(1, 10)]
+    assert all(a.income <= b.income for a, b in zip(deciles, deciles[1:]))
+    assert all(_rank_ok(inc, r.income, r.prob, 0.001) for r in deciles)
+    ranked = feature_jobs.financial_discipline_score(spark, data_dir).toPandas()
+    approx = {(r.feature, r.prob): r.value for r in approx_jobs.approx_feature_quantiles(spark, data_dir).collect()}
+    disc = [0.0 if pd.isna(x) else float(x) for x in ranked.financial_discipline_score]
+    for p in (0.01, 0.99):
+        assert _rank_ok(disc, approx[("financial_discipline_score", p)], p, 0.001)
+
+
+def test_profile_lookup_and_summaries(spark, pipe, data_dir):
+    prof = model_jobs.score_test_cohort(spark, data_dir).toPandas()
+    requests = load_inputs(spark, data_dir).raw_loan_requests.select("client_id").distinct().toPandas()
+    looked = model_jobs.lookup_user_profiles(spark, data_dir).toPandas().set_index("client_id")
+    assert sorted(looked.index) == sorted(requests.client_id)
+    scored = set(prof.client_id)
+    for cid, row in looked.iterrows():
+        assert (cid in scored) == (not pd.isna(row.risk_score))
+    bands = model_jobs.risk_band_distribution(spark, data_dir).toPandas()
+    assert bands.users.sum() == len(prof)
+    assert set(bands.loc[bands.risk_band == "high", "decision"]) <= {"REJECT"}
+    assert set(bands.loc[bands.risk_band != "high", "decision"]) <= {"ACCEPT"}
+    geo = model_jobs.geo_cluster_risk_summary(spark, data_dir).toPandas()
+    assert geo.users.sum() == len(prof)
+    assert ((geo.reject_share >= 0) & (geo.reject_share <= 1)).all()
