@@ -53,11 +53,43 @@ class FeatureStore:
             return []
         return [r["batch_id"] for r in self.spark.read.parquet(path).orderBy("seq").collect()]
 
-    def days(self) -> DataFrame:
-        """The current day summary: all merged batches folded together."""
-        deltas = self.spark.read.parquet(f"{self.folder}/days").drop("batch")
+    def _compacted(self) -> tuple[str | None, int]:
+        """Path of the latest compacted base and how many batches it holds."""
+        path = f"{self.folder}/compacted"
+        if not table_done(self.spark, path):
+            return None, 0
+        row = self.spark.read.parquet(path).first()
+        return row["base"], int(row["batches"])
+
+    def _batch_path(self, batch_id: str) -> str:
+        return f"{self.folder}/days/batch={self._key(batch_id)}"
+
+    def days(self, pending: tuple[str, ...] = ()) -> DataFrame:
+        """The current day summary: the compacted base plus later batches (and
+        ``pending`` ones being merged), folded."""
+        applied = self._applied()
+        base, through = self._compacted()
+        batches = [*applied[through:], *[b for b in pending if b not in applied]]
+        paths = ([base] if base else []) + [self._batch_path(b) for b in batches]
+        deltas = self.spark.read.parquet(*paths)
         return merge_daily_activity(deltas.repartition("client_id"))
 
+    def compact(self) -> None:
+        """Fold all merged batches into one base so later reads open fewer folders.
+
+        Nothing is deleted: the base and a record of how many batches it holds
+        are written, and readers skip the batch folders it covers.
+        """
+        applied = self._applied()
+        _, through = self._compacted()
+        if not applied or through == len(applied):
+            return
+        base = f"{self.folder}/base/v{len(applied)}"
+        self.days().write.mode("overwrite").parquet(base)
+        self.spark.createDataFrame([(base, len(applied))], "base string, batches int").write.mode("overwrite").parquet(
+            f"{self.folder}/compacted"
+        )
+
     def features(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/features/v{len(self._applied())}")
 
@@ -73,8 +105,8 @@ class FeatureStore:
         if batch_id in applied:
             return self.features()
         # Rewriting this batch's own folder makes a rerun after a stop exact.
-        daily_activity(txns).write.mode("overwrite").parquet(f"{self.folder}/days/batch={self._key(batch_id)}")
-        fresh = self._features_from(self.days())
+        daily_activity(txns).write.mode("overwrite").parquet(self._batch_path(batch_id))
+        fresh = self._features_from(self.days((batch_id,)))
         if applied:
             # Upsert by client_id: unchanged rows stay, new and changed rows replace.
             old = self.features()

@@ -127,3 +127,28 @@ def test_feature_store_merge_is_idempotent_and_matches_a_rebuild(spark):
         for c in FEATURE_COLUMNS:
             assert first[cid][c] == pytest.approx(full[cid][c], rel=1e-12, abs=1e-12)
             assert again[cid][c] == first[cid][c]
+
+
+def test_compacted_store_keeps_the_same_features(spark):
+    import tempfile
+
+    from riskloom.plans.refresh import FeatureStore
+
+    users = clean_users(spark.createDataFrame(USERS, USER_SCHEMA))
+    txns = clean_transactions(spark.createDataFrame(TXNS, TXN_SCHEMA))
+    parts = [
+        txns.where("transaction_time < '2023-07-01'"),
+        txns.where("transaction_time >= '2023-07-01' AND transaction_time < '2024-01-15'"),
+        txns.where("transaction_time >= '2024-01-15'"),
+    ]
+    store = FeatureStore(spark, users, tempfile.mkdtemp(prefix="riskloom-store-"))
+    store.merge(parts[0], "p0")
+    store.merge(parts[1], "p1")
+    store.compact()
+    store.compact()  # nothing new: no change
+    final = {r.client_id: r for r in store.merge(parts[2], "p2").collect()}
+    full = {r.client_id: r for r in FeatureStore(spark, users, tempfile.mkdtemp(prefix="riskloom-store-")).merge(txns, "all").collect()}
+    assert sorted(final) == sorted(full)
+    for cid in full:
+        for c in FEATURE_COLUMNS:
+            assert final[cid][c] == pytest.approx(full[cid][c], rel=1e-12, abs=1e-12)
