@@ -161,12 +161,13 @@ class CreditRiskPipeline:
         return self.decide()
 
 
-_PIPELINES: dict[tuple[int, str], CreditRiskPipeline] = {}
+_PIPELINES: dict[tuple[int, str, str], CreditRiskPipeline] = {}
 
 
 def pipeline_for(spark: SparkSession, data_dir: str) -> CreditRiskPipeline:
-    """The pipeline over ``data_dir`` in this session (stages are reused)."""
-    key = (id(spark), data_dir)
+    """The pipeline over ``data_dir`` in this session (stages are reused while
+    the input files are unchanged)."""
+    key = (id(spark), data_dir, input_fingerprint(spark, data_dir))
     if key not in _PIPELINES:
         _PIPELINES[key] = CreditRiskPipeline(spark, data_dir)
     return _PIPELINES[key]
