@@ -7,12 +7,9 @@ not by the number of distinct values.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import math
 
 import numpy as np
-import pandas as pd
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -27,8 +24,6 @@ QUANTILE_ACCURACY = 10_000
 RANK_GRID = 4000
 # HyperLogLog++ relative standard deviation; 5% is five deviations away.
 DISTINCT_RSD = 0.01
-# Misra-Gries counters per partition: undercount at most n / (counters + 1).
-HEAVY_HITTER_COUNTERS = 2000
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,51 +129,24 @@ def _grid_rank(df: DataFrame, col: str, grid: list[float], n: int):
 def approx_top_merchants(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
     """Heavy-hitter merchants (at least ``min_share`` of valid rows).
 
-    Each partition keeps a Misra-Gries summary of ``HEAVY_HITTER_COUNTERS``
-    counters; summaries add up with an undercount of at most
-    n / (counters + 1) per merchant and never an overcount. Merchants whose
-    estimate reaches ``min_share - 1 / (counters + 1)`` of the rows are
-    reported, which finds every merchant at ``min_share`` and none below
-    that cut.
+    Spark's frequent-items sketch (one pass, bounded state per task) returns
+    every merchant above a support of ``0.8 * min_share``, possibly with false
+    positives; at most ``1 / support`` candidates reach the driver. Their rows
+    are then counted exactly with a broadcast semi-join, so every merchant at
+    ``min_share`` is reported with its exact count and no other is.
     """
     inp = load_inputs(spark, data_dir)
     t = inp.transactions.select("merchant_id")
-    k = HEAVY_HITTER_COUNTERS
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        total = 0
-        for pdf in batches:
-            vc = pdf["merchant_id"].value_counts(dropna=False)
-            total += int(vc.sum())
-            for key, c in vc.items():
-                counts[key] = counts.get(key, 0) + int(c)
-            if len(counts) > 4 * k:
-                counts = _reduce(counts, k)
-        counts = _reduce(counts, k)
-        yield pd.DataFrame(
-            {
-                "merchant_id": pd.array(list(counts.keys()), dtype="Int64"),
-                "c": pd.array(list(counts.values()), dtype="int64"),
-                "rows": [0] * len(counts),
-            }
-        )
-        yield pd.DataFrame({"merchant_id": pd.array([None], dtype="Int64"), "c": [0], "rows": [total]})
-
-    summaries = t.mapInPandas(summarize, "merchant_id bigint, c bigint, rows bigint")
-    merged = summaries.groupBy("merchant_id").agg(F.sum("c").alias("c"), F.sum("rows").alias("rows"))
-    total = merged.agg(F.sum("rows").alias("n")).withColumn("_k", F.lit(1))
-    merged = merged.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
-    cut = F.lit(min_share) - F.lit(1.0 / (k + 1))
-    return merged.where(F.col("merchant_id").isNotNull() & (F.col("c") >= cut * F.col("n"))).select(
+    support = 0.8 * min_share
+    found = t.stat.freqItems(["merchant_id"], support).first()[0] or []
+    candidates = spark.createDataFrame([(int(m),) for m in found if m is not None], "merchant_id bigint")
+    counts = t.join(F.broadcast(candidates), "merchant_id", "left_semi").groupBy("merchant_id").agg(
+        F.count(F.lit(1)).alias("c")
+    )
+    total = t.agg(F.count(F.lit(1)).alias("n")).withColumn("_k", F.lit(1))
+    counts = counts.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
+    return counts.where(F.col("c") >= F.lit(min_share) * F.col("n")).select(
         "merchant_id", F.col("c").cast("bigint").alias("txn_count_estimate")
     )
 
 
-def _reduce(counts: dict, k: int) -> dict:
-    """Misra-Gries reduction to at most k counters: subtract the (k+1)-th count."""
-    if len(counts) <= k:
-        return counts
-    ordered = sorted(counts.values(), reverse=True)
-    cut = ordered[k]
-    return {key: c - cut for key, c in counts.items() if c > cut}
