@@ -46,11 +46,19 @@ def _bucketed(
     bounds = base.approxQuantile(list(value_cols), probs, 1.0 / (4 * buckets))
     splits = []
     for b in bounds:
-        inner = sorted({float(x) for x in b if x is not None and not math.isnan(x)})
+        # Adding 0.0 turns -0.0 into 0.0, so equal zeros share a bucket.
+        inner = sorted({float(x) + 0.0 for x in b if x is not None and not math.isnan(x)})
         splits.append([-math.inf, *inner, math.inf])
     # Bucketizer needs non-null input; nulls are set aside and kept as bucket 0.
+    # It also orders -0.0 below 0.0 while Spark's sorts and groupings tie them,
+    # so zeros are bucketed as 0.0.
     tmp_in = {c: f"_bin_{i}" for i, c in enumerate(value_cols)}
-    pre = base.select("*", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(tmp_in[c]) for c in value_cols])
+
+    def bucket_input(c: str):
+        v = F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+        return F.when(v == 0.0, F.lit(0.0)).otherwise(v).alias(tmp_in[c])
+
+    pre = base.select("*", *[bucket_input(c) for c in value_cols])
     out = Bucketizer(
         splitsArray=splits,
         inputCols=[tmp_in[c] for c in value_cols],

@@ -29,3 +29,14 @@ def test_ranks_and_quantiles_match_pandas(spark, vals, per_bucket):
             assert math.isclose(value, float(np.quantile(present, p)), rel_tol=1e-9, abs_tol=1e-9)
     else:
         assert all(v is None for v in q.values())
+
+
+def test_negative_zero_ties_with_zero_across_buckets(spark):
+    vals = [None, 0.0, 0.0, -0.0, -1.0, 2.0, -0.0]
+    rows = [(i, "g", v) for i, v in enumerate(vals)]
+    df = spark.createDataFrame(rows, "id long, g string, v double")
+    cfg = RankSettings(rows_per_bucket=2, max_buckets=16)
+    got = percent_ranks(df, ["id"], ["v"], by=["g"], settings=cfg).toPandas().set_index("id")["v_pct_rank"]
+    expected = pd.Series(vals, dtype="float64").rank(pct=True)
+    for i, e in enumerate(expected):
+        assert (pd.isna(e) and pd.isna(got[i])) or math.isclose(got[i], e, rel_tol=1e-12)
