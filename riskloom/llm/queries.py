@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from riskloom.llm.bpe import decode, encode, read_ranks
 from riskloom.llm.chat import format_chats, read_turns, trained_text
+from riskloom.llm.jaccard import near_duplicate_components
 from riskloom.llm.mixing import mix_sources
+from riskloom.llm.ngram_lm import score_texts
 from riskloom.llm.perplexity import judge_quality
 from riskloom.llm.pii import pseudonymise_column
 from riskloom.llm.quality import fit_quality, score_quality
@@ -95,12 +97,15 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its personal data replaced by pseudonyms.
+    """Every document with its personal data replaced by pseudonyms."""
+    return pseudonymise(_table(spark, data_dir, "documents"))
 
-    The key comes from ``PSEUDONYM_KEY``; without it, pseudonyms are only as
-    secret as this source file.
+
+def pseudonymise(docs: DataFrame) -> DataFrame:
+    """Pseudonyms under the key in the environment variable ``PSEUDONYM_KEY``.
+
+    Without that variable, they are only as secret as this source file.
     """
-    docs = _table(spark, data_dir, "documents")
     return pseudonymise_column(docs, os.environ.get("PSEUDONYM_KEY", "not secret"))
 
 
@@ -132,3 +137,14 @@ def draw_mix(docs: DataFrame) -> DataFrame:
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics, perplexity and the verdict of the quality rules for every document."""
     return judge_quality(_table(spark, data_dir, "documents").select("doc_id", "text", "lang")).drop("text", "lang")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document, learned from all but one held-out fifth of them."""
+    docs = _table(spark, data_dir, "documents")
+    return score_texts(docs, learn=_outside_fold(1)).withColumn("held_out", ~_outside_fold(1))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shingle count and component of near duplicates of every document."""
+    return near_duplicate_components(_table(spark, data_dir, "documents"))
