@@ -158,7 +158,15 @@ def client_features_raw(clients: DataFrame, calendar: DataFrame, by: Sequence[st
     spread = (m.cast("decimal(20,0)") * F.col("month_sumsq") - sx * sx).cast("double")
     sd = F.sqrt(F.greatest(spread, F.lit(0.0)) / (m * (m - 1)).cast("double"))
     mean = sx.cast("double") / m.cast("double")
-    cv = F.when(m > 1, sd / F.when(sx == 0, F.lit(EPSILON)).otherwise(mean))
+    # With all spend in one month the ratio is exactly the root of the month
+    # count; computing it through the deviation would break ties in the last bit.
+    one_month = (sx != 0) & (F.col("month_sumsq") == sx * sx)
+    cv = F.when(
+        m > 1,
+        F.when(one_month, F.signum(mean) * F.sqrt(m.cast("double"))).otherwise(
+            sd / F.when(sx == 0, F.lit(EPSILON)).otherwise(mean)
+        ),
+    )
     txn_sum = F.col("txn_sum").cast("double")
     activity_days = whole_days(F.col("last_time"), F.col("first_time"))
     return c.select(

@@ -15,6 +15,8 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, functions as F
 
+from riskloom.session import materialize
+
 CENTROID_COLUMNS = ("geo_cluster", "latitude", "longitude")
 
 
@@ -43,8 +45,20 @@ def nearest_centroid(lat: Column, lon: Column, centroids: list[tuple[int, float,
     return F.when(ok, F.array_min(F.array(*cands)))
 
 
-def _lloyd_refine(points: DataFrame, centroids: list[tuple[int, float, float]], max_steps: int = 50) -> list[tuple[int, float, float]]:
-    for _ in range(max_steps):
+def _distance(centroids: list[tuple[int, float, float]]) -> F.Column:
+    """Squared distance of a point to the nearest centroid."""
+    lat, lon = F.col("latitude"), F.col("longitude")
+    return F.least(*[(lat - cy) ** 2 + (lon - cx) ** 2 for _, cy, cx in centroids], F.lit(float("inf")))
+
+
+def _lloyd_refine(points: DataFrame, centroids: list[tuple[int, float, float]]) -> list[tuple[int, float, float]]:
+    """Move centroids to the means of their points until none moves.
+
+    Each step lowers the summed distance, so the steps end. A cluster that lost
+    all its points restarts at the point farthest from its centroid; with fewer
+    places than clusters there is none, and it stays.
+    """
+    while True:
         near = nearest_centroid(F.col("latitude"), F.col("longitude"), centroids)
         means = (
             points.select(near.geo_cluster.alias("k"), "latitude", "longitude")
@@ -53,12 +67,15 @@ def _lloyd_refine(points: DataFrame, centroids: list[tuple[int, float, float]],
             .collect()
         )
         by_k = {r["k"]: (r["lat"], r["lon"]) for r in means}
+        empty = [k for k, _, _ in centroids if k not in by_k]
+        if empty:
+            far = points.distinct().where(_distance(centroids) > 0).orderBy(F.desc(_distance(centroids)), "latitude", "longitude").limit(len(empty)).collect()
+            by_k |= {k: (r["latitude"], r["longitude"]) for k, r in zip(empty, far)}
         new = [(k, *by_k.get(k, (cy, cx))) for k, cy, cx in centroids]
         shift = max(abs(a[1] - b[1]) + abs(a[2] - b[2]) for a, b in zip(new, centroids))
         centroids = new
         if shift < 1e-12:
-            break
-    return centroids
+            return centroids
 
 
 def fit_geo_clusters(
@@ -66,7 +83,8 @@ def fit_geo_clusters(
 ) -> DataFrame:
     """Fit ``k`` centroids; returns ``(geo_cluster, latitude, longitude)``."""
     spark = users.sparkSession
-    points = home_points(users)
+    # Written once: every restart and step rereads these two columns only.
+    points = materialize(home_points(users).select("latitude", "longitude"), "home-points")
     vec = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(points)
     vec = vec.select("features").persist()
 
@@ -82,7 +100,7 @@ def fit_geo_clusters(
         raw = [(i, float(c[0]), float(c[1])) for i, c in enumerate(best[2].clusterCenters())]
     finally:
         vec.unpersist()
-    refined = _lloyd_refine(points.select("latitude", "longitude"), raw)
+    refined = _lloyd_refine(points, raw)
     ordered = sorted(refined, key=lambda t: (t[1], t[2]))
     rows = [(i, lat, lon) for i, (_, lat, lon) in enumerate(ordered)]
     return spark.createDataFrame(rows, "geo_cluster int, latitude double, longitude double")

@@ -4,11 +4,9 @@ Not in MLlib, so the forest is built as a Spark job around small NumPy
 kernels:
 
 - **Sampling (Spark).** Every tree draws ``psi = min(256, n)`` distinct users
-  uniformly without replacement. A pool of the ``n_trees * psi`` users with
-  the lowest seeded hash is taken with a distributed top-k; each tree then
-  keeps the ``psi`` pool members with the lowest (seed, tree, user) hash. A
-  uniform subset of a uniform subset is uniform, and the work after the scan
-  does not grow with the table.
+  uniformly without replacement from all users: those with the lowest
+  (seed, tree, user) hash. A cut on the hash keeps the work after the scan
+  from growing with the table.
 - **Growing (one Python task per tree).** ``applyInPandas`` over ``tree_id``.
   Feature and threshold draws come from hashes of (seed, tree, node,
   purpose), so the node table is the same under any partitioning.
@@ -32,16 +30,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
-from riskloom.session import materialize
-
 EULER_GAMMA = 0.5772156649015329
 NODE_SCHEMA = "tree_id int, node_id int, depth int, n_samples int, feature int, threshold double"
-# 4-point Gauss-Legendre rule on [0, 1]; exact for polynomials up to degree 7,
-# enough for paths of depth 8 (at most 8 distinct features per path).
-_GL_X = np.array([-0.8611363115940526, -0.3399810435848563, 0.3399810435848563, 0.8611363115940526])
-_GL_W = np.array([0.3478548451374538, 0.6521451548625461, 0.6521451548625461, 0.3478548451374538])
-GL_T = (_GL_X + 1.0) / 2.0
-GL_W = _GL_W / 2.0
 
 
 def average_path_length(n) -> np.ndarray:
@@ -109,21 +99,13 @@ def draw_tree_samples(
 ) -> tuple[DataFrame, int]:
     """Rows of every tree's sample: ``(tree_id, client_id, *columns)``."""
     psi = min(max_samples, n_rows)
-    pool_size = n_trees * psi
-    base = scaled.select("client_id", *columns).withColumn("_u", _hash_unit(F.lit(seed), F.col("client_id")))
-    if n_rows > pool_size:
-        # Distributed top-k of the lowest hashes. The hashes are uniform, so a
-        # cut at eight times the expected share keeps the final merge near
-        # 8 * pool_size rows; the rare shortfall falls back to the full top-k.
-        share = min(1.0, 8.0 * pool_size / n_rows)
-        pool = materialize(base.where(F.col("_u") < share).orderBy("_u", "client_id").limit(pool_size), "forest-pool")
-        if share < 1.0 and pool.count() < pool_size:
-            pool = materialize(base.orderBy("_u", "client_id").limit(pool_size), "forest-pool")
-    else:
-        pool = base
-    trees = pool.select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree_id")
-    ).withColumn("_v", _hash_unit(F.lit(seed), F.col("tree_id"), F.col("client_id")))
+    # Every tree draws from all rows: of each tree's hashes, those below the cut
+    # are about 8 * psi + 64, so one that lacks psi of them is out of the
+    # question, and nothing but them leaves the scan.
+    share = min(1.0, (8.0 * psi + 64) / max(n_rows, 1))
+    draw = lambda tree: _hash_unit(F.lit(seed), tree, F.col("client_id"))
+    drawn = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)), lambda tree: draw(tree) < share)
+    trees = scaled.select("client_id", *columns, F.explode(drawn).alias("tree_id")).withColumn("_v", draw(F.col("tree_id")))
     w = Window.partitionBy("tree_id").orderBy("_v", "client_id")
     picked = trees.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= psi)
     return picked.select("tree_id", "client_id", *columns), psi
@@ -271,14 +253,17 @@ class Forest:
             valid = p_slot >= 0  # (L, D)
             miss = (go_right[:, p_node] != p_dir[None, :, :]) & valid[None, :, :]  # (B, L, D)
             n_slots = z.shape[1]
+            # m points are exact for products of up to 2 m features
+            at, weight = np.polynomial.legendre.leggauss((min(n_slots, self.n_features) + 1) // 2)
+            at, weight = (at + 1) / 2, weight / 2
             onehot = (p_slot[:, :, None] == np.arange(n_slots)[None, None, :]).astype(float)  # (L, D, S)
             fails = np.einsum("bld,lds->bls", miss.astype(float), onehot)
             used = slot_feat >= 0  # (L, S)
             o = np.where(used[None], (fails == 0).astype(float), 1.0)  # (B, L, S)
             zz = np.where(used, z, 1.0)[None]  # (1, L, S)
-            factor = zz[..., None] * (1.0 - GL_T) + o[..., None] * GL_T  # (B, L, S, G)
+            factor = zz[..., None] * (1.0 - at) + o[..., None] * at  # (B, L, S, G)
             prod = factor.prod(axis=2)  # (B, L, G)
-            integral = (GL_W * prod[:, :, None, :] / factor).sum(axis=3)  # (B, L, S)
+            integral = (weight * prod[:, :, None, :] / factor).sum(axis=3)  # (B, L, S)
             contrib = values[None, :, None] * (o - zz) * integral * used[None]
             fmap = (slot_feat[:, :, None] == np.arange(self.n_features)[None, None, :]).astype(float)  # (L, S, F)
             phi += np.einsum("bls,lsf->bf", contrib, fmap)

@@ -98,8 +98,9 @@ def transaction_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole days since the user's previous transaction, per timed row."""
     inp = load_inputs(spark, data_dir)
     active = inp.active.select("client_id")
-    txns = inp.transactions.join(active, "client_id", "left_semi")
-    return activity.transaction_gaps(txns, inp.days.join(active, "client_id", "left_semi"))
+    # The join with the active users' day rows leaves the others' transactions
+    # out, so raw rows are never exchanged by client alone.
+    return activity.transaction_gaps(inp.transactions, inp.days.join(active, "client_id", "left_semi"))
 
 
 def txn_regularity_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,9 +198,10 @@ def risk_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def unstable_spenders(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
     """The ``top`` active users with the highest spending CV (a top-k report)."""
     raw = _raw(load_inputs(spark, data_dir))
-    best = raw.where(F.col("spending_cv").isNotNull()).orderBy(F.desc("spending_cv"), F.asc("client_id")).limit(top)
+    order = [F.desc(F.round("spending_cv", 9)), F.asc("client_id")]
+    best = raw.where(F.col("spending_cv").isNotNull()).orderBy(*order).limit(top)
     # At most ``top`` rows remain, so this window is tiny.
-    w = Window.orderBy(F.desc("spending_cv"), F.asc("client_id"))
+    w = Window.orderBy(*order)
     return best.select(
         F.row_number().over(w).cast("int").alias("rank"), "client_id", "txn_count", "spending_cv", "dti_ratio"
     )

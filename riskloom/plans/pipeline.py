@@ -18,6 +18,7 @@ files, so changed inputs never reuse stale outputs.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -60,7 +61,8 @@ class CreditRiskPipeline:
         self.settings = settings or PipelineSettings()
         self.inputs: Inputs = load_inputs(spark, data_dir, self.settings.ranks)
         if out_dir is None:
-            out_dir = run_folder(spark, "credit-risk", input_fingerprint(spark, data_dir))
+            key = hashlib.sha1(f"{input_fingerprint(spark, data_dir)}:{self.settings!r}".encode()).hexdigest()[:16]
+            out_dir = run_folder(spark, "credit-risk", key)
         self.out_dir = out_dir.rstrip("/")
 
     # -------------------------------------------------------------- paths

@@ -23,8 +23,7 @@ from riskloom.operators.activity import daily_activity, merge_daily_activity
 from riskloom.operators.cleaning import income_medians, prepare_users
 from riskloom.operators.features import FEATURE_COLUMNS, behavioral_features
 from riskloom.plans.inputs import ONE_COHORT, load_inputs
-from riskloom.sources.raw import input_fingerprint
-from riskloom.session import run_folder
+from riskloom.session import state_folder
 from riskloom.sources.model_store import table_done
 
 BY = ["cohort"]
@@ -47,7 +46,7 @@ class FeatureStore:
     def _key(batch_id: str) -> str:
         return hashlib.sha1(batch_id.encode()).hexdigest()[:16]
 
-    def _applied(self) -> list[str]:
+    def applied(self) -> list[str]:
         path = f"{self.folder}/applied"
         if not table_done(self.spark, path):
             return []
@@ -67,7 +66,7 @@ class FeatureStore:
     def days(self, pending: tuple[str, ...] = ()) -> DataFrame:
         """The current day summary: the compacted base plus later batches (and
         ``pending`` ones being merged), folded."""
-        applied = self._applied()
+        applied = self.applied()
         base, through = self._compacted()
         batches = [*applied[through:], *[b for b in pending if b not in applied]]
         paths = ([base] if base else []) + [self._batch_path(b) for b in batches]
@@ -80,7 +79,7 @@ class FeatureStore:
         Nothing is deleted: the base and a record of how many batches it holds
         are written, and readers skip the batch folders it covers.
         """
-        applied = self._applied()
+        applied = self.applied()
         _, through = self._compacted()
         if not applied or through == len(applied):
             return
@@ -91,7 +90,7 @@ class FeatureStore:
         )
 
     def features(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/features/v{len(self._applied())}")
+        return self.spark.read.parquet(f"{self.folder}/features/v{len(self.applied())}")
 
     def _features_from(self, days: DataFrame) -> DataFrame:
         active = self.users.join(days.select("client_id").distinct(), "client_id", "left_semi")
@@ -101,20 +100,13 @@ class FeatureStore:
 
     def merge(self, txns: DataFrame, batch_id: str) -> DataFrame:
         """Fold new valid transactions in and upsert the feature table."""
-        applied = self._applied()
+        applied = self.applied()
         if batch_id in applied:
             return self.features()
         # Rewriting this batch's own folder makes a rerun after a stop exact.
         daily_activity(txns).write.mode("overwrite").parquet(self._batch_path(batch_id))
         fresh = self._features_from(self.days((batch_id,)))
-        if applied:
-            # Upsert by client_id: unchanged rows stay, new and changed rows replace.
-            old = self.features()
-            changed = fresh.exceptAll(old)
-            kept = old.join(changed.select("client_id"), "client_id", "left_anti").join(
-                fresh.select("client_id"), "client_id", "left_semi"
-            )
-            fresh = kept.unionByName(changed)
+        # New rows can change any user's ranks, so the whole table is the next version.
         version = len(applied) + 1
         fresh.write.mode("overwrite").parquet(f"{self.folder}/features/v{version}")
         rows = [(b, i) for i, b in enumerate([*applied, batch_id])]
@@ -126,10 +118,19 @@ class FeatureStore:
 
 def incremental_feature_refresh(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Build the feature table from rows landed before ``cutoff``, then merge
-    the rows landed at or after it; the result equals a full rebuild."""
+    the rows landed at or after it; the result equals a full rebuild.
+
+    The store stays with the input folder and the cutoff. A later call merges
+    only the rows that landed after the latest one merged before.
+    """
     inp = load_inputs(spark, data_dir)
-    folder = run_folder(spark, "feature-store", input_fingerprint(spark, data_dir))
-    store = FeatureStore(spark, inp.users, folder, inp.settings)
-    c = F.to_timestamp(F.lit(cutoff))
-    store.merge(inp.transactions.where(F.col("ingested_at") < c), f"before {cutoff}")
-    return store.merge(inp.transactions.where(F.col("ingested_at") >= c), f"from {cutoff}")
+    store = FeatureStore(spark, inp.users, state_folder(spark, "feature-store", data_dir, cutoff), inp.settings)
+    landed = F.col("ingested_at")
+    first = F.to_timestamp(F.lit(cutoff))
+    store.merge(inp.transactions.where(landed < first), f"before {cutoff}")
+    later = inp.transactions.where(landed >= first)
+    merged = [b.removeprefix("through ") for b in store.applied() if b.startswith("through ")]
+    if merged:
+        later = later.where(landed > F.to_timestamp(F.lit(merged[-1])))
+    latest = later.agg(F.max("ingested_at").cast("string")).first()[0]
+    return store.features() if latest is None else store.merge(later, f"through {latest}")

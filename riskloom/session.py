@@ -88,6 +88,16 @@ def code_fingerprint() -> str:
     return h.hexdigest()[:10]
 
 
+def state_folder(spark: SparkSession, kind: str, data_dir: str, *settings: object) -> str:
+    """Folder for state that must survive new input files and new code.
+
+    Named from the input's place and the settings that shape the state, so a
+    stream or a feature store goes on where it stopped.
+    """
+    name = hashlib.sha1(repr((data_dir.rstrip("/"), *settings)).encode()).hexdigest()[:16]
+    return f"{work_dir(spark)}/{kind}-{name}"
+
+
 def run_folder(spark: SparkSession, kind: str, input_key: str) -> str:
     """Folder for one kind of job output over one set of inputs and this code."""
     return f"{work_dir(spark)}/{kind}-{input_key}-{code_fingerprint()}"

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import StructType
 
@@ -72,21 +73,30 @@ def _batch_writer(out_dir: str, table: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def _written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if no batch has written there yet.
+
+    Any other read error is raised: taking it for an empty table would pass
+    rows again or lose them.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_appends(spark: SparkSession, out_dir: str, table: str, schema: str) -> DataFrame:
     """Union of all micro-batch folders of an append table."""
-    path = f"{out_dir}/{table}"
-    try:
-        return spark.read.parquet(path).drop("batch_id")
-    except Exception:
-        return spark.createDataFrame([], schema)
+    written = _written(spark, f"{out_dir}/{table}")
+    return spark.createDataFrame([], schema) if written is None else written.drop("batch_id")
 
 
 def read_latest(spark: SparkSession, out_dir: str, table: str, keys: list[str], schema: str) -> DataFrame:
     """Newest version of each key across the update batches."""
-    path = f"{out_dir}/{table}"
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
+    df = _written(spark, f"{out_dir}/{table}")
+    if df is None:
         return spark.createDataFrame([], schema)
     w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
     return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id")
@@ -113,9 +123,8 @@ def ingest(
         )
 
     _run(raw, out_dir, "ingest", write)
-    try:
-        landed = spark.read.parquet(f"{out_dir}/landed")
-    except Exception:
+    landed = _written(spark, f"{out_dir}/landed")
+    if landed is None:
         return spark.createDataFrame([], _CLEAN_SCHEMA)
     return rawsrc.clean_from_landed(landed)
 
@@ -224,9 +233,8 @@ def new_distinct_rows(batch: DataFrame, batch_id: int, cols: list[str], time_col
 
 def _passed_before(spark: SparkSession, passed_dir: str, batch_id: int, time_col, lo, hi, cols) -> DataFrame | None:
     """Rows passed by earlier batches that could equal a row of this batch."""
-    try:
-        passed = spark.read.parquet(passed_dir)
-    except Exception:
+    passed = _written(spark, passed_dir)
+    if passed is None:
         return None
     passed = passed.where(F.col("batch_id") < batch_id)
     if lo is not None:

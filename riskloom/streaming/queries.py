@@ -1,15 +1,14 @@
 """Streaming queries over a data folder: the raw table files are the landing
 area, read as file streams. State and outputs live under the shared work
-folder, named from the input fingerprint, so a rerun resumes the same
-streams instead of starting over."""
+folder, named from the landing folder, so a rerun resumes the same streams when new
+files have landed instead of starting over."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.plans.pipeline import pipeline_for
-from riskloom.sources.raw import input_fingerprint
-from riskloom.session import run_folder
+from riskloom.session import state_folder
 from riskloom.sources.raw import read_table
 from riskloom.streaming import jobs
 
@@ -21,7 +20,7 @@ def _landing(spark: SparkSession, data_dir: str, table: str):
 
 
 def _state(spark: SparkSession, data_dir: str, name: str) -> str:
-    return run_folder(spark, "streams", input_fingerprint(spark, data_dir)) + f"/{name}"
+    return state_folder(spark, "streams", data_dir) + f"/{name}"
 
 
 def stream_ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
