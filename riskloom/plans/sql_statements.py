@@ -73,11 +73,13 @@ dense AS (
   FROM active a CROSS JOIN axis x LEFT JOIN ms ON ms.client_id = a.client_id AND ms.month = x.month
 ),
 cv AS (
-  SELECT client_id, count(*) AS m, sum(spend) AS sx, sum(spend * spend) AS sxx FROM dense GROUP BY client_id
+  SELECT client_id, count(*) AS m, sum(spend) AS sx, sum(spend * spend) AS sxx,
+    count(*) FILTER (spend <> 0) AS spent FROM dense GROUP BY client_id
 ),
 cv2 AS (
   SELECT client_id,
-    CASE WHEN m > 1 THEN
+    CASE WHEN m > 1 AND spent = 1 THEN sign(sx) * sqrt(m)
+    WHEN m > 1 THEN
       sqrt(greatest((m * sxx - sx * sx)::DOUBLE, 0.0) / (m * (m - 1))::DOUBLE)
       / (CASE WHEN sx = 0 THEN 1e-6 ELSE sx::DOUBLE / m END)
     END AS spending_cv
@@ -237,7 +239,7 @@ SQL_STATEMENTS: dict[str, str] = {
     "unstable_spenders": _with(
         RAW,
         """SELECT * FROM (
-             SELECT (row_number() OVER (ORDER BY spending_cv DESC, client_id))::INT AS rank,
+             SELECT (row_number() OVER (ORDER BY round(spending_cv, 9) DESC, client_id))::INT AS rank,
                     client_id, txn_count, spending_cv, dti_ratio
              FROM raw3 WHERE spending_cv IS NOT NULL) WHERE rank <= 100""",
     ),
