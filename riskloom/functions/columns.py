@@ -12,9 +12,8 @@ WANTS_MCCS = (5812, 5814, 7996, 7832, 5813, 7011, 4722)  # dining, amusement, ci
 EPSILON = 1e-6
 MICROS_PER_DAY = 86_400_000_000
 
-# Accepted event-time layouts: naive UTC text, and ISO text with a UTC offset.
-NAIVE_TIME_PATTERN = "yyyy-MM-dd HH:mm:ssXXX"
-ISO_OFFSET_PATTERN = "yyyy-MM-dd'T'HH:mm:ssXXX"
+# Accepted event times: a date, then a time if there is one, then the UTC offset.
+TIME_PATTERN = "yyyy-MM-dd[ HH:mm:ss[.SSSSSS]]XXX"
 OFFSET_SUFFIX_REGEX = r"[+-][0-9]{2}:[0-9]{2}$"
 
 
@@ -31,16 +30,16 @@ def parse_money(text: Column | str, scale: int = 2) -> Column:
 def parse_event_time(text: Column | str) -> Column:
     """Parse event-time text to a UTC timestamp; NULL when it is no real time.
 
-    Text without an offset is a UTC time; text with an offset such as
-    ``-05:00`` is converted to UTC. Impossible dates (``2017-02-30``) and other
-    layouts give NULL, which callers use to quarantine the row.
+    Date and time are parted by a space or ``T``; fractions of a second may
+    follow, and a date alone is its midnight. Text without an offset is a UTC
+    time; text with an offset such as ``-05:00`` or ``Z`` is converted to UTC.
+    Impossible dates (``2017-02-30``) and other layouts give NULL, which
+    callers use to quarantine the row.
     """
     c = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(
-        F.try_to_timestamp(F.concat(c, F.lit("+00:00")), F.lit(NAIVE_TIME_PATTERN)),
-        F.try_to_timestamp(c, F.lit(ISO_OFFSET_PATTERN)),
-        F.try_to_timestamp(c, F.lit(NAIVE_TIME_PATTERN)),
-    )
+    spaced = F.translate(c, "T", " ")
+    zoned = F.when(has_utc_offset(c) | c.endswith("Z"), spaced).otherwise(F.concat(spaced, F.lit("+00:00")))
+    return F.try_to_timestamp(zoned, F.lit(TIME_PATTERN))
 
 
 def has_utc_offset(text: Column | str) -> Column:

@@ -9,8 +9,8 @@ A window ordered over a whole cohort runs in one task. Instead:
 4. add each bucket's offset, a running total over the small bucket table that
    is broadcast back.
 
-The bucket boundaries only balance the work; results are exact. With one
-bucket (small inputs) the same plan runs with a constant bucket.
+The bucket boundaries only balance the work; results are exact. The number of
+rows decides how many buckets there are, at least two, and nothing else.
 """
 
 from __future__ import annotations
@@ -38,17 +38,16 @@ DEFAULT_RANK_SETTINGS = RankSettings()
 def _bucketed(
     base: DataFrame, value_cols: Sequence[str], n_rows: int, settings: RankSettings
 ) -> tuple[DataFrame, dict[str, str]]:
-    buckets = max(1, min(settings.max_buckets, math.ceil(n_rows / max(1, settings.rows_per_bucket))))
+    buckets = max(2, min(settings.max_buckets, math.ceil(n_rows / max(1, settings.rows_per_bucket))))
     names = {c: f"_bkt_{i}" for i, c in enumerate(value_cols)}
-    if buckets == 1:
-        return base.select("*", *[F.lit(0.0).alias(b) for b in names.values()]), names
     probs = [i / buckets for i in range(1, buckets)]
     bounds = base.approxQuantile(list(value_cols), probs, 1.0 / (4 * buckets))
     splits = []
     for b in bounds:
-        # Adding 0.0 turns -0.0 into 0.0, so equal zeros share a bucket.
-        inner = sorted({float(x) + 0.0 for x in b if x is not None and not math.isnan(x)})
-        splits.append([-math.inf, *inner, math.inf])
+        # Adding 0.0 turns -0.0 into 0.0, so equal zeros share a bucket. A
+        # column without finite values is cut at 0.
+        inner = sorted({float(x) + 0.0 for x in b if x is not None and math.isfinite(x)})
+        splits.append([-math.inf, *(inner or [0.0]), math.inf])
     # Bucketizer needs non-null input; nulls are set aside and kept as bucket 0.
     # It also orders -0.0 below 0.0 while Spark's sorts and groupings tie them,
     # so zeros are bucketed as 0.0.
@@ -105,16 +104,6 @@ def value_positions(
     counts = stacked.groupBy(*group, "bucket", "value").agg(F.count(F.lit(1)).alias("c"))
     within = Window.partitionBy(*group, "bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("below_in_bucket", F.coalesce(F.sum("c").over(within), F.lit(0)))
-    if n_rows <= settings.rows_per_bucket:
-        # One bucket: the running count is already the position.
-        return counts.select(
-            *by,
-            "feature",
-            "value",
-            "c",
-            F.col("below_in_bucket").alias("below"),
-            F.sum("c").over(Window.partitionBy(*group)).alias("n"),
-        )
     totals = counts.groupBy(*group, "bucket").agg(F.sum("c").alias("bucket_rows"))
     before = Window.partitionBy(*group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -157,7 +146,10 @@ def percent_ranks(
         "feature",
         "value",
         ((F.col("below") + (F.col("c") + 1) / 2.0) / F.col("n")).alias("pct"),
+        F.lit(0).alias("_spread"),
     )
+    # NULLs have no rank. Their rows are spread by key instead of meeting in one task.
+    spread = F.when(F.col("value").isNull(), F.crc32(F.concat_ws(",", *key_cols))).otherwise(0)
     stacked = df.select(
         *key_cols,
         *[c for c in by if c not in key_cols],
@@ -165,7 +157,7 @@ def percent_ranks(
             F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in value_cols])
         ).alias("s"),
     ).select(*key_cols, *[c for c in by if c not in key_cols], "s.feature", "s.value")
-    joined = stacked.join(pos, [*by, "feature", "value"], "left")
+    joined = stacked.withColumn("_spread", spread).join(pos, [*by, "feature", "value", "_spread"], "left")
     aggs = [F.max(F.when(F.col("feature") == c, F.col("pct"))).alias(o) for c, o in zip(value_cols, out_names)]
     group_cols = list(dict.fromkeys([*key_cols, *by]))
     return joined.groupBy(*group_cols).agg(*aggs)
@@ -189,26 +181,7 @@ def exact_quantiles(
     ``(*by, feature, prob, value)``.
     """
     by = list(by)
-    if n_rows is None:
-        n_rows = df.count()
-    if n_rows <= settings.rows_per_bucket:
-        # Few enough values for one task: Spark's exact percentile (same
-        # linear interpolation) in a single aggregate.
-        probs_col = F.array(*[F.lit(float(p)) for p in probs])
-        stacked = df.select(
-            *by,
-            F.explode(
-                F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in value_cols])
-            ).alias("s"),
-        ).select(*by, "s.feature", "s.value")
-        agg = stacked.groupBy(*by, "feature").agg(F.percentile("value", probs_col).alias("q"))
-        return agg.select(*by, "feature", F.posexplode("q").alias("i", "value")).select(
-            *by,
-            "feature",
-            F.element_at(probs_col, F.col("i") + 1).alias("prob"),
-            "value",
-        )
-    pos = value_positions(df, value_cols, by, settings, n_rows)
+    pos =value_positions(df, value_cols, by, settings, n_rows)
     targets = F.array(
         *[
             F.struct(
@@ -272,9 +245,6 @@ def row_positions(
     base, bucket_of = _bucketed(df, [order_cols[0]], n_rows, settings)
     b = bucket_of[order_cols[0]]
     numbered = base.withColumn("_in_bucket", F.row_number().over(Window.partitionBy(b).orderBy(*order_cols)) - 1)
-    if n_rows <= settings.rows_per_bucket:
-        # One bucket: the row number is already the position.
-        return numbered.select(*df.columns, F.col("_in_bucket").cast("bigint").alias("position"))
     totals = numbered.groupBy(b).agg(F.count(F.lit(1)).alias("_rows"))
     # At most max_buckets rows: a tiny window and a broadcast of bounded size.
     offsets = totals.select(

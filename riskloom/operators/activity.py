@@ -34,7 +34,7 @@ from riskloom.functions.columns import (
 
 MONEY_SUM = "decimal(28,2)"
 # Copies of one row expanded by one task at most.
-COPY_CHUNK = 1_000_000
+COPY_CHUNK = 10_000
 
 
 def daily_activity(txns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -227,34 +227,19 @@ def transaction_gaps(txns: DataFrame, days: DataFrame | None = None, copy_chunk:
     joined = stamps.join(days, ["client_id", "day"])
     first_gap = F.when(F.col("transaction_time") == F.col("t_min"), F.col("entry_gap")).otherwise(F.lit(0).cast("bigint"))
     limit = copy_chunk or COPY_CHUNK
-    # A row repeated more than ``limit`` times is cut into chunks that are
-    # spread over tasks before they are expanded, so no single task emits a
-    # huge group of copies. Other rows expand where they are.
-    heavy = F.col("copies") > limit
-    light = joined.where(~heavy).select(
-        "client_id", "transaction_time", first_gap.alias("g"), F.lit(0).alias("chunk"), F.col("copies").cast("int").alias("size")
-    )
-    split = (
-        joined.where(heavy)
-        .select(
-            "client_id",
-            "transaction_time",
-            "copies",
-            first_gap.alias("g"),
-            F.explode(F.sequence(F.lit(0), ((F.col("copies") - 1) / F.lit(limit)).cast("int"))).alias("chunk"),
-        )
-        .repartition("client_id", "transaction_time", "chunk")
-        .select(
-            "client_id",
-            "transaction_time",
-            "g",
-            "chunk",
-            F.least(F.lit(limit), F.col("copies") - F.col("chunk") * limit).cast("int").alias("size"),
-        )
-    )
-    rows = light.unionByName(split).select(
-        "client_id", "transaction_time", "chunk", "g", F.explode(F.sequence(F.lit(1), F.col("size"))).alias("i")
-    )
+    # Copies are cut into chunks of at most ``limit`` and spread over tasks
+    # before they are expanded, so no single task emits a huge group of them.
+    # The fixed number of tasks keeps Spark from merging small-looking ones.
+    tasks = int(txns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = joined.select(
+        "client_id",
+        "transaction_time",
+        "copies",
+        first_gap.alias("g"),
+        F.explode(F.sequence(F.lit(0), ((F.col("copies") - 1) / F.lit(limit)).cast("int"))).alias("chunk"),
+    ).repartition(tasks, "client_id", "transaction_time", "chunk")
+    size = F.least(F.lit(limit), F.col("copies") - F.col("chunk") * limit).cast("int")
+    rows = chunks.select("client_id", "transaction_time", "chunk", "g", F.explode(F.sequence(F.lit(1), size)).alias("i"))
     first = (F.col("chunk") == 0) & (F.col("i") == 1)
     return rows.select(
         "client_id",

@@ -47,14 +47,13 @@ class Inputs:
 
     @property
     def clean_wide(self) -> DataFrame:
-        """Valid transactions, parsed once and written: the cleaned columns plus
-        the descriptive ones reports read (merchant place, entry mode, errors).
+        """Valid transactions: the cleaned columns plus the descriptive ones
+        reports read (merchant place, entry mode, errors).
 
-        Every later job reads these typed columns instead of parsing text again.
+        Parsed while reading, so each job scans only the columns it uses and no
+        copy of the table is written.
         """
-        return self._memo(
-            "clean_wide", lambda: materialize(rawsrc.clean_transactions_wide(self.raw_transactions), "clean-transactions")
-        )
+        return self._memo("clean_wide", lambda: rawsrc.clean_transactions_wide(self.raw_transactions))
 
     @property
     def transactions(self) -> DataFrame:
@@ -74,9 +73,10 @@ class Inputs:
     def active(self) -> DataFrame:
         """Cleaned card holders with at least one valid transaction.
 
-        Read off the day summary, so the transactions are not parsed again.
+        Read off the day summary, so the transactions are not parsed again, and
+        written once: medians, split, counts and ranks all reread it.
         """
-        return self._memo("active", lambda: active_users(self.users, self.days))
+        return self._memo("active", lambda: materialize(active_users(self.users, self.days), "active-users"))
 
     @property
     def medians(self) -> DataFrame:

@@ -27,6 +27,7 @@ USER_COLUMNS = (
 MCC_COLUMNS = ("code", "description")
 LOAN_REQUEST_COLUMNS = ("request_id", "client_id", "requested_at", "risk_threshold")
 INPUT_TABLES = ("card_transactions", "card_users", "mcc_codes", "loan_requests")
+FORMATS = ("parquet", "csv", "json")
 
 CLEAN_TRANSACTION_COLUMNS = (
     "txn_id",
@@ -52,9 +53,24 @@ def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{base_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw table. Parquet by default; ``csv`` reads a headed CSV
-    with every column as text (the cleaning steps cast by name)."""
+def table_format(spark: SparkSession, base_dir: str, name: str) -> str:
+    """The first format in which the folder holds the table; Parquet if none."""
+    for fmt in FORMATS:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name, fmt))
+        if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+            return fmt
+    return FORMATS[0]
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str | None = None) -> DataFrame:
+    """Read one raw table, in the format that the folder holds unless one is given.
+
+    ``csv`` is a headed CSV with every column as text (the cleaning steps cast
+    by name); ``json`` is the category dictionary kept as one object.
+    """
+    fmt = fmt or table_format(spark, base_dir, name)
+    if fmt == "json":
+        return read_mcc_json(spark, table_path(base_dir, name, "json"))
     if fmt == "csv":
         return spark.read.option("header", True).option("inferSchema", False).csv(table_path(base_dir, name, "csv"))
     return spark.read.parquet(table_path(base_dir, name))
@@ -84,7 +100,10 @@ def read_mcc_codes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def read_loan_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    return require_columns(read_table(spark, base_dir, "loan_requests"), LOAN_REQUEST_COLUMNS, "loan_requests")
+    """Loan requests; ids and thresholds are numbers also where the file holds text."""
+    requests = require_columns(read_table(spark, base_dir, "loan_requests"), LOAN_REQUEST_COLUMNS, "loan_requests")
+    texts = [c for c, kind in requests.dtypes if kind == "string" and c in ("request_id", "client_id", "risk_threshold")]
+    return requests.withColumns({c: F.col(c).cast("bigint") for c in texts})
 
 
 # ---------------------------------------------------------------- transactions
@@ -114,6 +133,10 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     out); repeated rows are all kept. ``amount`` is the parsed decimal, 0 where
     the text does not parse, with ``amount_parsed`` false.
     """
+    return _valid_transactions(raw)
+
+
+def _valid_transactions(raw: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
     p = with_parsed_transaction(raw).where(F.col("is_valid"))
     return p.select(
         _optional(raw, "txn_id", "bigint"),
@@ -125,6 +148,7 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
         F.col("mcc").cast("int").alias("mcc"),
         _optional(raw, "merchant_id", "bigint"),
         _optional(raw, "ingested_at", "timestamp"),
+        *extra,
     )
 
 
@@ -132,19 +156,7 @@ def clean_transactions_wide(raw: DataFrame) -> DataFrame:
     """Valid transactions with the cleaned columns plus the raw descriptive
     columns (merchant location, card entry mode, errors) that reports read."""
     extra = [c for c in ("use_chip", "merchant_city", "merchant_state", "zip", "errors") if c in raw.columns]
-    p = with_parsed_transaction(raw).where(F.col("is_valid"))
-    return p.select(
-        F.col("txn_id"),
-        F.col("client_id").cast("bigint").alias("client_id"),
-        F.col("card_id"),
-        F.col("transaction_time"),
-        F.coalesce(F.col("_amount"), F.lit(0).cast("decimal(18,2)")).alias("amount"),
-        F.col("_amount").isNotNull().alias("amount_parsed"),
-        F.col("mcc").cast("int").alias("mcc"),
-        F.col("merchant_id"),
-        F.col("ingested_at"),
-        *extra,
-    )
+    return _valid_transactions(raw, extra)
 
 
 def quarantined_transactions(raw: DataFrame) -> DataFrame:
@@ -184,15 +196,15 @@ def _quarantined_flag() -> F.Column:
 def clean_from_landed(landed: DataFrame) -> DataFrame:
     """The clean transaction table from the landed table (pruned partition)."""
     return landed.where(~_quarantined_flag()).select(
-        F.col("txn_id").cast("bigint").alias("txn_id"),
+        _optional(landed, "txn_id", "bigint"),
         F.col("client_id").cast("bigint").alias("client_id"),
-        F.col("card_id").cast("bigint").alias("card_id"),
+        _optional(landed, "card_id", "bigint"),
         "transaction_time",
         "amount",
         "amount_parsed",
         F.col("mcc").cast("int").alias("mcc"),
-        F.col("merchant_id").cast("bigint").alias("merchant_id"),
-        F.col("ingested_at").cast("timestamp").alias("ingested_at"),
+        _optional(landed, "merchant_id", "bigint"),
+        _optional(landed, "ingested_at", "timestamp"),
     )
 
 
@@ -263,7 +275,7 @@ def input_fingerprint(spark: SparkSession, data_dir: str, tables=INPUT_TABLES) -
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     h = hashlib.sha1(data_dir.encode())
     for t in tables:
-        p = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{t}.parquet")
+        p = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, t, table_format(spark, data_dir, t)))
         fs = p.getFileSystem(conf)
         if not fs.exists(p):
             h.update(f"{t}:missing".encode())

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators.activity import daily_activity
+from riskloom.operators.activity import daily_activity, transaction_gaps
 from riskloom.operators.cleaning import active_users, income_medians, prepare_users
 from riskloom.operators.features import FEATURE_COLUMNS, behavioral_features, raw_user_features
 from riskloom.operators.scaling import fit_scaler, scale_columns
@@ -92,6 +92,21 @@ def test_missing_cluster_scales_to_zero_and_constant_column_gets_scale_one(spark
     assert all(r.x == 0.0 and r.geo_cluster == 0.0 for r in scaled)
 
 
+def test_scaler_uses_the_population_deviation(spark):
+    df = spark.createDataFrame([(1, 1.0), (2, 3.0), (3, None)], "client_id long, x double")
+    scaler = fit_scaler(df, ["x"])
+    assert [(r.feature, r.mean, r.scale) for r in scaler.collect()] == [("x", 2.0, 1.0)]
+    assert {r.client_id: r.x for r in scale_columns(df, scaler).collect()} == {1: -1.0, 2: 1.0, 3: 0.0}
+
+
+def test_copies_of_a_row_give_one_gap_however_they_are_chunked(spark):
+    rows = [(1, "2024-01-01 10:00:00", "$1.00", 5411)] * 3 + [(1, "2024-01-04 11:00:00", "$1.00", 5411)] * 7
+    txns = clean_transactions(spark.createDataFrame(rows, TXN_SCHEMA))
+    for chunk in (None, 1, 3, 7):
+        gaps = [r.gap_days for r in transaction_gaps(txns, copy_chunk=chunk).collect()]
+        assert sorted(g for g in gaps if g is not None) == [0] * 8 + [3] and len(gaps) == 10
+
+
 def test_notice_keeps_the_unclipped_score(spark):
     # Eight made-up users with distinct raw scores 0.8, 0.7, ..., 0.1.
     scores = spark.createDataFrame(

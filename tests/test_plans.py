@@ -41,6 +41,13 @@ def test_feature_path_stays_in_the_jvm_and_spread(spark, data_dir, query):
     assert "SinglePartition" not in plan
 
 
+def test_a_report_scans_two_columns_of_the_raw_table(spark, data_dir):
+    plan = _plan(report_jobs.monthly_active_clients(spark, data_dir))
+    assert "card_transactions.parquet" in plan
+    fields = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
+    assert sorted(f.split(":")[0] for f in fields.split(",")) == ["client_id", "date"]
+
+
 def test_day_summary_reads_only_what_it_needs_and_combines_map_side(spark, data_dir):
     plan = _plan(daily_activity(load_inputs(spark, data_dir).transactions))
     schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)

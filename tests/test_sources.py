@@ -7,6 +7,9 @@ import tempfile
 
 import pytest
 
+from compare import compare
+from riskloom.functions.columns import parse_event_time
+from riskloom.plans import feature_jobs, report_jobs
 from riskloom.sources.raw import clean_transactions, clean_users, mcc_dictionary, read_mcc_json, read_table
 
 
@@ -30,6 +33,41 @@ def test_csv_tables_clean_like_parquet(spark):
     assert users[8].latitude is None and users[8].current_age is None
 
 
+def test_event_times_in_every_accepted_layout(spark):
+    times = {
+        "2016-05-01": "2016-05-01 00:00:00",
+        "2016-05-01 09:30:00": "2016-05-01 09:30:00",
+        "2016-05-01T09:30:00": "2016-05-01 09:30:00",
+        "2016-05-01 09:30:00.25": "2016-05-01 09:30:00.250000",
+        "2016-05-01T09:30:00.123456Z": "2016-05-01 09:30:00.123456",
+        "2016-05-01T09:30:00-05:00": "2016-05-01 14:30:00",
+        "2016-02-30": None,
+        "2016-05-01 25:00:00": None,
+        "01/05/2016": None,
+        "TBD": None,
+        "": None,
+    }
+    df = spark.createDataFrame([(t,) for t in times], "t string")
+    got = {r.t: r.at for r in df.select("t", parse_event_time("t").cast("string").alias("at")).collect()}
+    assert {t: at and at.rstrip("0").rstrip(".") for t, at in got.items()} == {
+        t: at and at.rstrip("0").rstrip(".") for t, at in times.items()
+    }
+
+
+def test_features_are_the_same_from_csv_and_json_files(spark, data_root):
+    source, folder = f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="riskloom-text-")
+    for name in ("card_transactions", "card_users", "loan_requests"):
+        table = spark.read.parquet(f"{source}/{name}.parquet")
+        table = table.drop("txn_id", "card_id", "merchant_id", "ingested_at")  # optional columns
+        table.write.option("header", True).csv(f"{folder}/{name}.csv")
+    codes = spark.read.parquet(f"{source}/mcc_codes.parquet").collect()
+    with open(f"{folder}/mcc_codes.json", "w") as f:
+        json.dump({r["code"]: r["description"] for r in codes}, f)
+    for query in (feature_jobs.behavioral_features_one_cohort, report_jobs.monthly_category_spend):
+        expected, got = query(spark, source), query(spark, folder)
+        assert compare(got.columns, got.collect(), expected.columns, [tuple(r) for r in expected.collect()]) == []
+
+
 def test_json_object_dictionary(spark):
     folder = tempfile.mkdtemp(prefix="riskloom-json-")
     path = os.path.join(folder, "mcc_codes.json")
