@@ -7,16 +7,20 @@ until no neighbours are in the table. Decoding joins token positions with the
 vocabulary and concatenates their bytes in order.
 
 Repeated runs of text are looked up, not merged again: a worker keeps up to
-``KEPT_RUNS`` of them. A piece's merging time grows with the square of its
-length, which matters only for unbroken runs of many thousand characters.
+``KEPT_RUNS`` of them. The recursive query keeps every step, so its rows grow with
+the square of a piece's length. Pieces share a query up to ``ROWS_AT_ONCE`` such
+rows. Those above ``LONG_PIECE`` bytes, such as encoded files, take the same merges
+from a heap, in a time that hardly grows faster than their length.
 """
 
 from __future__ import annotations
 
 import base64
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import duckdb
 import numpy as np
@@ -29,7 +33,8 @@ from riskloom.llm.words import slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEPT_RUNS = 800_000
-BYTES_AT_ONCE = 1_000_000
+ROWS_AT_ONCE = 4_000_000
+LONG_PIECE = 100
 TOKENS_AT_ONCE = 2_000_000
 
 #: Unicode white space. The split pattern always cuts where it begins, so a
@@ -107,17 +112,43 @@ class _Tokenizer:
         packed = found["token"].to_numpy().astype("<u4").tobytes()
         return [packed[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
+    def _merge_long(self, piece: bytes) -> bytes:
+        """Packed token ids of one piece, its leftmost pair of minimum rank always merged first."""
+        rank_of, size = self.ranks.get, len(piece)
+        ends = array("q", range(1, size + 1))  # by a token's first byte; 0 inside tokens
+        before = array("q", range(-1, size))
+        heap = [rank << 40 | at for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
+        heapify(heap)
+        while heap:
+            rank, at = divmod(heappop(heap), 1 << 40)
+            middle = ends[at]
+            # pairs that have changed since have another rank, or none
+            if not 0 < middle < size or rank_of(piece[at : ends[middle]]) != rank:
+                continue
+            ends[at], ends[middle] = ends[middle], 0
+            before[ends[at]] = at
+            for start, following in ((before[at], at), (at, ends[at])):
+                if start >= 0 and following < size and (rank := rank_of(piece[start : ends[following]])) is not None:
+                    heappush(heap, rank << 40 | start)
+        ids, at = array("I"), 0
+        while at < size:
+            ids.append(self.ranks[piece[at : ends[at]]])
+            at = ends[at]
+        return np.array(ids, "<u4").tobytes()
+
     def _learn(self, runs: list[str]) -> None:
         split = [[p.encode() for p in self.pattern.findall(run)] for run in runs]
         pieces = {p: self.ranks[p].to_bytes(4, "little") if p in self.ranks else b"" for run in split for p in run}
-        unknown, size = [], 0
         missing = [p for p, ids in pieces.items() if not ids]
+        pieces.update((p, self._merge_long(p)) for p in missing if len(p) > LONG_PIECE)
+        unknown, rows = [], 0
+        missing = [p for p in missing if len(p) <= LONG_PIECE]
         for k, piece in enumerate(missing):
             unknown.append(piece)
-            size += len(piece)
-            if size >= BYTES_AT_ONCE or k == len(missing) - 1:
+            rows += len(piece) * (len(piece) + 1) // 2
+            if rows >= ROWS_AT_ONCE or k == len(missing) - 1:
                 pieces.update(zip(unknown, self._merge(unknown)))
-                unknown, size = [], 0
+                unknown, rows = [], 0
         self.runs.update((run, b"".join([pieces[p] for p in parts])) for run, parts in zip(runs, split))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:

@@ -1,5 +1,6 @@
 import base64
 import os
+import random
 import struct
 
 import pytest
@@ -37,6 +38,16 @@ def test_ids_equal_a_public_tokenizer_and_decode_to_the_text(spark, ranks, expec
     assert decode(encode(df.limit(0), ranks), ranks).count() == 0
 
 
+def test_long_runs_and_many_long_pieces(ranks, expected):
+    rng = random.Random(5)
+    draw = lambda letters, n: "".join(rng.choices(letters, k=n))
+    texts = ["x" * 100_000, "=" * 20_001, draw("abcdefghinorst", 50_000), draw("的一是不了人我在有他", 5000)]
+    texts.append(" ".join(draw("的一是不了人我在有他", 100) for _ in range(1500)))
+    packed = _tokenizer(ranks, SPLIT_PATTERN).encode(texts)
+    for ids, text in zip(packed, texts):
+        assert list(struct.unpack(f"<{len(ids) // 4}I", ids)) == expected(text)
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.text(alphabet=st.one_of(st.sampled_from(" \n\t\x85 abAB'st.12é"), st.characters(exclude_categories=["Cs"])), max_size=30), min_size=1, max_size=5))
 def test_any_text_matches(ranks, expected, texts):
