@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from riskloom.llm.bpe import decode, encode, read_ranks
 from riskloom.llm.chat import format_chats, read_turns, trained_text
 from riskloom.llm.jaccard import near_duplicate_components
-from riskloom.llm.mixing import mix_sources
+from riskloom.llm.mixing import mix_sources, reachable_targets
 from riskloom.llm.ngram_lm import score_texts
 from riskloom.llm.perplexity import judge_quality
 from riskloom.llm.pii import pseudonymise_column
@@ -110,14 +110,6 @@ def pseudonymise(docs: DataFrame) -> DataFrame:
     return pseudonymise_column(docs, os.environ.get("PSEUDONYM_KEY", "not secret"))
 
 
-#: Wanted shares of tokens; "*" is every other value.
-MIX = {
-    "source": {"src0": 0.15, "*": 0.85},
-    "lang": {"en": 0.5, "de": 0.2, "fr": 0.15, "es": 0.15},
-    "topic": {"prose": 0.9, "list": 0.07, "table": 0.03},
-}
-
-
 def with_topic(docs: DataFrame) -> DataFrame:
     """Add a coarse topic, the kind of writing: table, list or prose."""
     lines = F.regexp_count("text", F.lit("\n")) + 1
@@ -126,13 +118,17 @@ def with_topic(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A sample of the documents whose tokens meet the shares in ``MIX``."""
+    """A sample of the documents in which rare sources, languages and topics have a larger share."""
     return draw_mix(_table(spark, data_dir, "documents")).drop("text")
 
 
 def draw_mix(docs: DataFrame) -> DataFrame:
-    """Half of all tokens of ``docs``, four bytes counted as one token, in the shares of ``MIX``."""
-    return mix_sources(with_topic(docs), F.ceil(F.octet_length("text") / 4), MIX, keep=0.5)
+    """The largest sample of ``docs`` that meets a target for every source, language and topic.
+
+    Four bytes count as one token.
+    """
+    docs, tokens = with_topic(docs), F.ceil(F.octet_length("text") / 4)
+    return mix_sources(docs, tokens, reachable_targets(docs, tokens, ["source", "lang", "topic"]))
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
