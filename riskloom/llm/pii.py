@@ -5,7 +5,8 @@ network addresses and dates are found by pattern, and kept only if they are
 valid: check digits hold, dates exist. Their digits are permuted under a key
 by a Feistel network over the values of the same format. A pseudonym looks like
 the original, equal values get equal pseudonyms in every document, and only
-holders of the key can turn them back. The user part of an e-mail address is
+holders of the key can turn them back. Where more digits or capitals follow a
+number, it takes the list of finds to do so with certainty. The user part of an e-mail address is
 permuted letter by letter within its alphabet.
 """
 
@@ -165,33 +166,48 @@ KINDS: dict[str, tuple[str, Callable[[bytes, str, bool], str | None]]] = {
     "date": (r"(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![\w/-])", _date),
     "address": (r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?\w)", _address),
     "social": (r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", _social),
-    "card": (r"(?<![\w-])[0-9](?:[ -]?[0-9]){12,18}(?![\w-])", _card),
+    "card": (r"(?<![\w-])[0-9](?:[ -]?[0-9]){12,18}(?!\w)", _card),
     "phone": (r"(?<![\w.])(?:\+[0-9]{1,3}[ .-]?)(?:\([0-9]{1,5}\)[ .-]?)?[0-9]{1,5}(?:[ .-]?[0-9]{2,5}){1,4}(?!\w)|(?<!\w)\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}(?!\w)|(?<![\w.-])[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}(?![\w-])", _phone),
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in KINDS.items()))
+#: Kinds that may run on into digits or capitals that aren't theirs, such as an expiry date.
+_RUN_ON = ("iban", "card")
 _HINT = re.compile(r"@|[0-9][^A-Za-z]{0,3}[0-9]")
 
 
+def _beginnings(kind: str, found: str) -> list[str]:
+    """What a match may really be, longest first: all of it, or less up to a blank or hyphen."""
+    cuts = [m.start() for m in re.finditer("[ -]", found)] if kind in _RUN_ON else []
+    return [found, *(found[:cut] for cut in reversed(cuts))]
+
+
 def pseudonymise(text: str, key: bytes, backwards: bool = False) -> tuple[str, list[tuple[str, int, int]]]:
     """The text with its personal data permuted, and (kind, start, length) of each find in the new text."""
     out, finds, at, size = [], [], 0, 0
     place = 0
     while found := _ANY.search(text, place):
-        fresh = None
-        for kind, (pattern, change) in KINDS.items():
-            if (m := re.compile(pattern).match(text, found.start())) and (fresh := change(key, m[0], backwards)) is not None:
-                break
+        start = found.start()
+        matches = ((kind, change, m[0]) for kind, (pattern, change) in KINDS.items() if (m := re.compile(pattern).match(text, start)))
+        tries = ((kind, change(key, part, backwards), len(part)) for kind, change, whole in matches for part in _beginnings(kind, whole))
+        kind, fresh, length = next((t for t in tries if t[1] is not None), ("", None, 0))
         if fresh is None:
-            place = found.start() + 1
+            place = start + 1
             continue
-        out += [text[at : m.start()], fresh]
-        size += m.start() - at
+        out += [text[at:start], fresh]
+        size += start - at
         finds.append((kind, size, len(fresh)))
         size += len(fresh)
-        at = place = m.end()
+        at = place = start + length
     return "".join(out) + text[at:], finds
 
 
+def restore(text: str, finds: list[tuple[str, int, int]], key: bytes) -> str:
+    """Turn back the pseudonyms that ``finds`` lists, last first, since an address may change its length."""
+    for kind, start, length in reversed(finds):
+        text = text[:start] + KINDS[kind][1](key, text[start : start + length], True) + text[start + length :]
+    return text
+
+
 FIND = "array<struct<kind:string,start:int,length:int>>"
 
 

@@ -2,7 +2,7 @@ import datetime
 
 from hypothesis import given, strategies as st
 
-from riskloom.llm.pii import _luhn, permute, pseudonymise, pseudonymise_column
+from riskloom.llm.pii import _luhn, permute, pseudonymise, pseudonymise_column, restore
 
 # All personal data in this file is made up for the tests.
 KEY = b"test key"
@@ -35,6 +35,16 @@ def test_every_kind_keeps_its_format_and_can_be_turned_back():
                 datetime.date.fromisoformat(new[0])
 
 
+def test_numbers_are_found_before_more_digits_or_capitals():
+    card, iban = "4111 1111 1111 1111", "BE68 5390 0754 7034"
+    for value, after in [(card, " 12/26"), (card, " 123"), (card, "-2026"), (iban, " BIC"), (iban, " GEBABEBB"), (iban, " EUR 100")]:
+        text = f"From 10.20.30.40: {value}{after}."
+        changed, finds = pseudonymise(text, KEY)
+        alone = pseudonymise(value, KEY)[0]
+        assert alone != value and alone + after in changed, text
+        assert restore(changed, finds, KEY) == text
+
+
 def test_invalid_values_stay():
     for text in ["4111 1111 1111 1112", "2021-02-30", "999.1.1.1", "000-12-3456", "GB82 WEST 1234 5698 7654 33", "a@b", "3.14", "1234"]:
         assert pseudonymise(text, KEY) == (text, [])
