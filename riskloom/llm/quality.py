@@ -82,7 +82,7 @@ class QualityModel:
 
 
 def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", max_texts: int = 20_000, seed: int = 5) -> QualityModel:
-    """Fit on at most ``max_texts`` labelled texts, drawn by a hash of the text.
+    """Fit on about ``max_texts`` distinct labelled texts, drawn by a hash of the text.
 
     Only features reach the driver, never texts. Rows with a null label teach
     nothing; without labels every text has quality 1.
@@ -90,9 +90,9 @@ def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "q
     rows = labelled.where(F.col(label_col).isNotNull()).select(
         F.coalesce(F.col(text_col), F.lit("")).alias("text"), (F.col(label_col) > 0).cast("double").alias("label")
     )
-    total = rows.count()
+    total = rows.select(F.xxhash64("text"), "label").distinct().count()
     share = min(1.0, max_texts / max(total, 1))
-    drawn = rows.where(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    drawn = rows.where(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1_000_000)) < int(share * 1_000_000)).distinct()
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

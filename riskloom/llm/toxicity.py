@@ -163,7 +163,7 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     """Train on at most ``max_texts`` labelled texts of at most ``max_chars`` characters, half of them toxic if there are enough.
 
     The sample is drawn by a hash of the text, so it doesn't depend on the
-    partitioning. Words in fewer than ``min_texts`` of its texts teach nothing. Rows with a null text or label teach nothing. Without both
+    partitioning. Copies with the same label count once in it. Words in fewer than ``min_texts`` of its texts teach nothing. Rows with a null text or label teach nothing. Without both
     labels, every text gets the overall rate of toxic labels.
     """
     rows = labelled.select(F.col(text_col).alias("text"), (F.col(label_col) == 1).cast("int").alias("toxic")).where(
@@ -173,7 +173,14 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     rate = counts.get(1, 0) / max(1, sum(counts.values()))
     order = F.xxhash64(F.lit(seed), "text")
     short = rows.where(F.length("text") <= max_chars)
-    sample = [short.where(F.col("toxic") == x).orderBy(order, "text").limit(max_texts // 2).toArrow() for x in (1, 0)]
+
+    def draw(label: int) -> pa.Table:
+        """The first distinct texts by hash; only those up to the last hash needed are shuffled."""
+        texts = short.where(F.col("toxic") == label).select("text", order.alias("place"))
+        last = texts.select("place").distinct().orderBy("place").limit(max_texts // 2).agg(F.max("place")).first()[0]
+        return texts.where(F.col("place") <= F.lit(last)).distinct().orderBy("place", "text").limit(max_texts // 2).select("text").toArrow()
+
+    sample = [draw(label) for label in (1, 0)]
     flat = ToxicityModel(np.zeros(1 << SLOT_BITS), 0.0, float(np.log((rate + 1e-6) / (1 - rate + 1e-6))))
     if not all(part.num_rows for part in sample):
         return flat

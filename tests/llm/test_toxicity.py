@@ -37,3 +37,11 @@ def test_without_both_labels_every_text_gets_the_same_score(spark):
     df = spark.createDataFrame([(1, "a b", 0), (2, "c", 0)], "doc_id long, text string, toxic int")
     assert len({r["toxicity"] for r in score_toxicity(df, fit_toxicity(df)).collect()}) == 1
     assert score_toxicity(df.limit(0), fit_toxicity(df.limit(0))).count() == 0
+
+
+def test_copies_dont_fill_the_sample(spark):
+    rows = list(texts(600, 1))
+    copies = [(1000 + i, text, toxic) for text, toxic in [(f"balo {k} mi", k % 2) for k in range(20)] for i in range(300)]
+    model = fit_toxicity(spark.createDataFrame(rows + copies, "doc_id long, text string, toxic int"), max_texts=600)
+    alone = fit_toxicity(spark.createDataFrame(rows + copies[::300], "doc_id long, text string, toxic int"), max_texts=600)
+    assert np.array_equal(model.evidence, alone.evidence)
