@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from riskloom.llm.bpe import decode, encode, read_ranks
 from riskloom.llm.chat import format_chats, read_turns, trained_text
 from riskloom.llm.jaccard import near_duplicate_components
+from riskloom.llm.lexical import ranked_search
+from riskloom.llm.lines import drop_common_lines, landed_batches
 from riskloom.llm.mixing import mix_sources, reachable_targets
 from riskloom.llm.ngram_lm import score_texts
 from riskloom.llm.perplexity import judge_quality
@@ -145,3 +147,18 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shingle count and component of near duplicates of every document."""
     return near_duplicate_components(_table(spark, data_dir, "documents"))
+
+
+def documents_without_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line counts and a digest of every document without the lines that ten or more documents share.
+
+    The table's files are added in up to six batches, as if they had landed one after another.
+    """
+    docs = _table(spark, data_dir, "documents")
+    kept = drop_common_lines(landed_batches(docs, 6), docs.select("doc_id", "text"), min_docs=10)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def best_documents_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find where a benchmark has leaked."""
+    return ranked_search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=10)
