@@ -12,9 +12,9 @@ WANTS_MCCS = (5812, 5814, 7996, 7832, 5813, 7011, 4722)  # dining, amusement, ci
 EPSILON = 1e-6
 MICROS_PER_DAY = 86_400_000_000
 
-# Accepted event times: a date, then a time if there is one, then the UTC offset.
-TIME_PATTERN = "yyyy-MM-dd[ HH:mm:ss[.SSSSSS]]XXX"
-OFFSET_SUFFIX_REGEX = r"[+-][0-9]{2}:[0-9]{2}$"
+# Accepted event times: a date, then a time if there is one, with seconds, fractions and UTC offset if given.
+OFFSET_SUFFIX_REGEX = r"[+-][0-9]{2}:?[0-9]{2}$"
+TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$"
 
 
 def parse_money(text: Column | str, scale: int = 2) -> Column:
@@ -30,16 +30,20 @@ def parse_money(text: Column | str, scale: int = 2) -> Column:
 def parse_event_time(text: Column | str) -> Column:
     """Parse event-time text to a UTC timestamp; NULL when it is no real time.
 
-    Date and time are parted by a space or ``T``; fractions of a second may
-    follow, and a date alone is its midnight. Text without an offset is a UTC
-    time; text with an offset such as ``-05:00`` or ``Z`` is converted to UTC.
+    Date and time are parted by a space or ``T``; seconds and their fractions may
+    follow (digits after the sixth are cut off), and a date alone is its midnight. Text without an offset is a UTC
+    time; text with an offset such as ``-05:00``, ``-0500`` or ``Z`` is converted to UTC.
     Impossible dates (``2017-02-30``) and other layouts give NULL, which
     callers use to quarantine the row.
     """
     c = F.col(text) if isinstance(text, str) else text
-    spaced = F.translate(c, "T", " ")
-    zoned = F.when(has_utc_offset(c) | c.endswith("Z"), spaced).otherwise(F.concat(spaced, F.lit("+00:00")))
-    return F.try_to_timestamp(zoned, F.lit(TIME_PATTERN))
+    full = (
+        F.when(F.length(c) == 10, F.concat(c, F.lit(" 00:00:00")))
+        .when(c.substr(17, 1) == ":", c)
+        .otherwise(F.concat(c.substr(1, 16), F.lit(":00"), F.substring(c, 17, 6)))
+    )
+    zoned = F.when(has_utc_offset(c) | c.endswith("Z"), full).otherwise(F.concat(full, F.lit("Z")))
+    return F.when(c.rlike(TIME_REGEX), zoned.try_cast("timestamp"))
 
 
 def has_utc_offset(text: Column | str) -> Column:

@@ -207,45 +207,42 @@ def transaction_gaps(txns: DataFrame, days: DataFrame | None = None, copy_chunk:
     """Whole days since the client's previous transaction, per timed row.
 
     Rows are first reduced to one row per (client, exact time) with a copy
-    count, then to days; the day's first time takes the day's entry gap and
+    count. The day's first time takes the day's entry gap and
     every other row 0 (same-day gaps floor to 0). Copies at one time give one
     row with the gap and the rest 0. No window runs over a client's rows.
+    Entry gaps are looked up by the same client and time, so the transactions are shuffled once.
     ``days``, when given, is the day summary of exactly these transactions.
     """
     timed = txns.where(F.col("transaction_time").isNotNull())
     stamps = timed.groupBy("client_id", "transaction_time").agg(F.count(F.lit(1)).alias("copies"))
-    stamps = stamps.withColumn("day", utc_day(F.col("transaction_time")))
     if days is None:
-        days = stamps.groupBy("client_id", "day").agg(
+        days = stamps.groupBy("client_id", utc_day(F.col("transaction_time")).alias("day")).agg(
             F.min("transaction_time").alias("t_min"), F.max("transaction_time").alias("t_max")
         )
     else:
         # A day summary of the same transactions (already written) saves a
         # second pass over them.
         days = days.where(F.col("day").isNotNull()).select("client_id", "day", "t_min", "t_max")
-    days = with_entry_gaps(days).select("client_id", "day", "t_min", "entry_gap")
-    joined = stamps.join(days, ["client_id", "day"])
-    first_gap = F.when(F.col("transaction_time") == F.col("t_min"), F.col("entry_gap")).otherwise(F.lit(0).cast("bigint"))
+    entries = with_entry_gaps(days).select("client_id", F.col("t_min").alias("transaction_time"), "entry_gap", F.lit(True).alias("enters"))
+    zero = F.lit(0).cast("bigint")
+    gaps = stamps.join(entries, ["client_id", "transaction_time"], "left").withColumn("g", F.when(F.col("enters"), F.col("entry_gap")).otherwise(zero))
     limit = copy_chunk or COPY_CHUNK
-    # Copies are cut into chunks of at most ``limit`` and spread over tasks
+
+    def expanded(rows: DataFrame, size: F.Column, first: F.Column) -> DataFrame:
+        copies = rows.select("client_id", "transaction_time", "g", first.alias("first"), F.explode(F.sequence(F.lit(1), size)).alias("i"))
+        gap = F.when(F.col("first") & (F.col("i") == 1), F.col("g")).otherwise(zero)
+        return copies.select("client_id", "transaction_time", gap.alias("gap_days"))
+
+    few = expanded(gaps.where(F.col("copies") <= limit), F.col("copies").cast("int"), F.lit(True))
+    # Times with very many copies are cut into chunks and spread over tasks
     # before they are expanded, so no single task emits a huge group of them.
     # The fixed number of tasks keeps Spark from merging small-looking ones.
     tasks = int(txns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = joined.select(
-        "client_id",
-        "transaction_time",
-        "copies",
-        first_gap.alias("g"),
-        F.explode(F.sequence(F.lit(0), ((F.col("copies") - 1) / F.lit(limit)).cast("int"))).alias("chunk"),
-    ).repartition(tasks, "client_id", "transaction_time", "chunk")
+    chunk = F.explode(F.sequence(F.lit(0), ((F.col("copies") - 1) / F.lit(limit)).cast("int"))).alias("chunk")
+    many = gaps.where(F.col("copies") > limit).select("client_id", "transaction_time", "copies", "g", chunk)
+    many = many.repartition(tasks, "client_id", "transaction_time", "chunk")
     size = F.least(F.lit(limit), F.col("copies") - F.col("chunk") * limit).cast("int")
-    rows = chunks.select("client_id", "transaction_time", "chunk", "g", F.explode(F.sequence(F.lit(1), size)).alias("i"))
-    first = (F.col("chunk") == 0) & (F.col("i") == 1)
-    return rows.select(
-        "client_id",
-        "transaction_time",
-        F.when(first, F.col("g")).otherwise(F.lit(0).cast("bigint")).alias("gap_days"),
-    )
+    return few.unionByName(expanded(many, size, F.col("chunk") == 0))
 
 
 __all__ = [

@@ -68,10 +68,14 @@ def raw_user_features(days: DataFrame, users: DataFrame, by: Sequence[str]) -> D
     ``days`` is the day summary of the cohorts' valid transactions and
     ``users`` the prepared users; both carry the ``by`` columns.
     """
-    by = list(by)
     # The client-level table is holder-sized; writing it once means the day
     # rows are shuffled a single time for both the totals and the calendar.
-    clients = materialize(client_activity(days, by), "client-activity")
+    return raw_features_of_clients(materialize(client_activity(days, by), "client-activity"), users, by)
+
+
+def raw_features_of_clients(clients: DataFrame, users: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``raw_user_features`` from written per-client totals (``client_activity``)."""
+    by = list(by)
     calendar = calendar_from_clients(clients, by)
     raw = client_features_raw(clients, calendar, by)
     u = users.select(*by, "client_id", "current_age", "yearly_income", "total_debt")
@@ -167,13 +171,21 @@ def behavioral_features(
     by: Sequence[str],
     settings: RankSettings = DEFAULT_RANK_SETTINGS,
 ) -> DataFrame:
-    """The fifteen final features per user of each cohort in ``by``.
+    """The fifteen final features per user of each cohort in ``by``."""
+    return features_of_clients(materialize(client_activity(days, by), "client-activity"), users, by, settings)
+
+
+def features_of_clients(
+    clients: DataFrame, users: DataFrame, by: Sequence[str], settings: RankSettings = DEFAULT_RANK_SETTINGS
+) -> DataFrame:
+    """The final features from written per-client totals.
 
-    The raw per-user table is written once to the work folder: ranks, clip
+    Totals don't depend on the cohort, so a client that belongs to several cohorts
+    is summed up once. The raw per-user table is written once to the work folder: ranks, clip
     quantiles and the final projection all reread it.
     """
     by = list(by)
-    raw = materialize(raw_user_features(days, users, by), "raw-features")
+    raw = materialize(raw_features_of_clients(clients, users, by), "raw-features")
     n = raw.count()
     ranked = materialize(with_rank_features(raw, by, settings, n_rows=n), "ranked-features")
     return final_features(ranked, by, settings, n_rows=n)

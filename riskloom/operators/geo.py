@@ -9,6 +9,7 @@ the seed path. Only the k centroids ever reach the driver.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
@@ -17,6 +18,10 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from riskloom.session import materialize
 
+# Degrees by which settled centroids may still move.
+SETTLED = 1e-9
+# Points per partition of the k-means input.
+POINTS_PER_TASK = 1_000_000
 CENTROID_COLUMNS = ("geo_cluster", "latitude", "longitude")
 
 
@@ -54,16 +59,19 @@ def _distance(centroids: list[tuple[int, float, float]]) -> F.Column:
 def _lloyd_refine(points: DataFrame, centroids: list[tuple[int, float, float]]) -> list[tuple[int, float, float]]:
     """Move centroids to the means of their points until none moves.
 
-    Each step lowers the summed distance, so the steps end. A cluster that lost
+    Each step lowers the summed distance. The steps end when it no longer falls or
+    the centroids move by less than ``SETTLED`` degrees, which is far more than
+    rounding can move them, whatever order Spark adds up in. A cluster that lost
     all its points restarts at the point farthest from its centroid; with fewer
     places than clusters there is none, and it stays.
     """
+    before = math.inf
     while True:
         near = nearest_centroid(F.col("latitude"), F.col("longitude"), centroids)
         means = (
-            points.select(near.geo_cluster.alias("k"), "latitude", "longitude")
+            points.select(near.geo_cluster.alias("k"), near.d2.alias("d2"), "latitude", "longitude")
             .groupBy("k")
-            .agg(F.avg("latitude").alias("lat"), F.avg("longitude").alias("lon"))
+            .agg(F.avg("latitude").alias("lat"), F.avg("longitude").alias("lon"), F.sum("d2").alias("d2"))
             .collect()
         )
         by_k = {r["k"]: (r["lat"], r["lon"]) for r in means}
@@ -73,9 +81,10 @@ def _lloyd_refine(points: DataFrame, centroids: list[tuple[int, float, float]])
             by_k |= {k: (r["latitude"], r["longitude"]) for k, r in zip(empty, far)}
         new = [(k, *by_k.get(k, (cy, cx))) for k, cy, cx in centroids]
         shift = max(abs(a[1] - b[1]) + abs(a[2] - b[2]) for a, b in zip(new, centroids))
-        centroids = new
-        if shift < 1e-12:
-            return centroids
+        total = sum(r["d2"] for r in means)
+        if shift < SETTLED or total >= before:
+            return new
+        centroids, before = new, total
 
 
 def fit_geo_clusters(
@@ -83,8 +92,12 @@ def fit_geo_clusters(
 ) -> DataFrame:
     """Fit ``k`` centroids; returns ``(geo_cluster, latitude, longitude)``."""
     spark = users.sparkSession
-    # Written once: every restart and step rereads these two columns only.
+    # Written once: every restart and step rereads these two columns only. Random
+    # starts depend on the order of points, so they are laid out by value.
     points = materialize(home_points(users).select("latitude", "longitude"), "home-points")
+    tasks = max(spark.sparkContext.defaultParallelism, points.count() // POINTS_PER_TASK + 1)
+    points = points.repartition(tasks, "latitude", "longitude").sortWithinPartitions("latitude", "longitude")
+    points = materialize(points, "sorted-home-points")
     vec = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(points)
     vec = vec.select("features").persist()
 

@@ -28,7 +28,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 EULER_GAMMA = 0.5772156649015329
 NODE_SCHEMA = "tree_id int, node_id int, depth int, n_samples int, feature int, threshold double"
@@ -95,16 +95,20 @@ def _hash_unit(*cols) -> F.Column:
 
 
 def draw_tree_samples(
-    scaled: DataFrame, columns: Sequence[str], n_trees: int, max_samples: int, seed: int, n_rows: int
+    scaled: DataFrame, columns: Sequence[str], n_trees: int, max_samples: int, seed: int, n_rows: int, first_tree: Column | int = 0
 ) -> tuple[DataFrame, int]:
-    """Rows of every tree's sample: ``(tree_id, client_id, *columns)``."""
+    """Rows of every tree's sample: ``(tree_id, client_id, *columns)``.
+
+    ``first_tree`` is the number of the first of the ``n_trees`` trees that may draw a row.
+    """
+    first_tree = first_tree if isinstance(first_tree, Column) else F.lit(first_tree)
     psi = min(max_samples, n_rows)
     # Every tree draws from all rows: of each tree's hashes, those below the cut
     # are about 8 * psi + 64, so one that lacks psi of them is out of the
     # question, and nothing but them leaves the scan.
     share = min(1.0, (8.0 * psi + 64) / max(n_rows, 1))
     draw = lambda tree: _hash_unit(F.lit(seed), tree, F.col("client_id"))
-    drawn = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)), lambda tree: draw(tree) < share)
+    drawn = F.filter(F.sequence(first_tree, first_tree + (n_trees - 1)), lambda tree: draw(tree) < share)
     trees = scaled.select("client_id", *columns, F.explode(drawn).alias("tree_id")).withColumn("_v", draw(F.col("tree_id")))
     w = Window.partitionBy("tree_id").orderBy("_v", "client_id")
     picked = trees.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= psi)
@@ -117,11 +121,17 @@ def fit_isolation_forest(
     n_trees: int = 100,
     max_samples: int = 256,
     seed: int = 42,
+    first_tree: Column | int = 0,
+    n_rows: int | None = None,
 ) -> DataFrame:
-    """Grow ``n_trees`` isolation trees; returns the node table."""
+    """Grow ``n_trees`` isolation trees; returns the node table.
+
+    To fit several forests at once, give each row the number of its forest's first
+    tree, and the rows of the smallest forest as ``n_rows``.
+    """
     columns = list(columns)
-    n = scaled.count()
-    samples, psi = draw_tree_samples(scaled, columns, n_trees, max_samples, seed, n)
+    n = scaled.count() if n_rows is None else n_rows
+    samples, psi = draw_tree_samples(scaled, columns, n_trees, max_samples, seed, n, first_tree)
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("client_id")

@@ -95,12 +95,16 @@ def spending_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole days since the user's previous transaction, per timed row."""
+    """Whole days since the client's previous transaction, per timed row of an active user.
+
+    The few clients without a holder row are left out by name, so the transactions
+    needn't be shuffled to meet the active users.
+    """
     inp = load_inputs(spark, data_dir)
     active = inp.active.select("client_id")
-    # The join with the active users' day rows leaves the others' transactions
-    # out, so raw rows are never exchanged by client alone.
-    return activity.transaction_gaps(inp.transactions, inp.days.join(active, "client_id", "left_semi"))
+    strangers = materialize(inp.days.select("client_id").distinct().join(active, "client_id", "left_anti"), "strangers")
+    known = inp.transactions.where(F.col("client_id").isNotNull()).join(strangers, "client_id", "left_anti")
+    return activity.transaction_gaps(known, inp.days.join(strangers, "client_id", "left_anti"))
 
 
 def txn_regularity_days(spark: SparkSession, data_dir: str) -> DataFrame:

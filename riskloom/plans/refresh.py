@@ -9,7 +9,8 @@ bounds change rows of users without new transactions. Old transactions are
 never read again, and a merge writes only its own day rows.
 
 Each merge is recorded by its batch id; merging the same batch again
-changes nothing.
+changes nothing. Features are also recomputed, from the kept summaries, when the
+card holder table has changed.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from riskloom.operators.features import FEATURE_COLUMNS, behavioral_features
 from riskloom.plans.inputs import ONE_COHORT, load_inputs
 from riskloom.session import state_folder
 from riskloom.sources.model_store import table_done
+from riskloom.sources.raw import clean_transactions, input_fingerprint, table_files
 
 BY = ["cohort"]
 DEFAULT_CUTOFF = "2019-07-01 00:00:00"
@@ -39,8 +41,12 @@ class FeatureStore:
     batches together, the gap window and the client totals share one shuffle.
     """
 
-    def __init__(self, spark: SparkSession, users: DataFrame, folder: str, settings: RankSettings = DEFAULT_RANK_SETTINGS):
+    def __init__(
+        self, spark: SparkSession, users: DataFrame, folder: str, settings: RankSettings = DEFAULT_RANK_SETTINGS, users_version: str = ""
+    ):
+        """``users_version`` names the state of ``users``; give another one when the table has changed."""
         self.spark, self.users, self.folder, self.settings = spark, users, folder.rstrip("/"), settings
+        self.users_version = users_version
 
     @staticmethod
     def _key(batch_id: str) -> str:
@@ -90,7 +96,12 @@ class FeatureStore:
         )
 
     def features(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/features/v{len(self.applied())}")
+        """The feature table of all merged batches, computed unless this version is there."""
+        path = f"{self.folder}/features/v{len(self.applied())}" + (f"-{self.users_version}" if self.users_version else "")
+        if not table_done(self.spark, path):
+            # New rows can change any user's ranks, so the whole table is the next version.
+            self._features_from(self.days()).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     def _features_from(self, days: DataFrame) -> DataFrame:
         active = self.users.join(days.select("client_id").distinct(), "client_id", "left_semi")
@@ -100,20 +111,46 @@ class FeatureStore:
 
     def merge(self, txns: DataFrame, batch_id: str) -> DataFrame:
         """Fold new valid transactions in and upsert the feature table."""
+        self.add(txns, batch_id)
+        return self.features()
+
+    def add(self, txns: DataFrame, batch_id: str) -> None:
+        """Summarise new valid transactions; a batch id that was added before changes nothing."""
         applied = self.applied()
         if batch_id in applied:
-            return self.features()
+            return
         # Rewriting this batch's own folder makes a rerun after a stop exact.
         daily_activity(txns).write.mode("overwrite").parquet(self._batch_path(batch_id))
-        fresh = self._features_from(self.days((batch_id,)))
-        # New rows can change any user's ranks, so the whole table is the next version.
-        version = len(applied) + 1
-        fresh.write.mode("overwrite").parquet(f"{self.folder}/features/v{version}")
         rows = [(b, i) for i, b in enumerate([*applied, batch_id])]
         self.spark.createDataFrame(rows, "batch_id string, seq int").write.mode("overwrite").parquet(
             f"{self.folder}/applied"
         )
-        return self.features()
+
+
+def _merged_files(spark: SparkSession, folder: str, files: dict[str, str]) -> tuple[str, list[list[str]]]:
+    """The store's folder and, per arrival, the input files that it holds or is about to merge.
+
+    New files are one more arrival, whatever their rows' landing times. When a file that
+    was merged has changed or gone, a new store is begun beside the old one.
+    """
+    number = 0
+    while table_done(spark, f"{folder}/store-{number + 1}/arrival-0"):
+        number += 1
+    while True:
+        store, arrivals, seen = f"{folder}/store-{number}", [], {}
+        while table_done(spark, f"{store}/arrival-{len(arrivals)}"):
+            rows = spark.read.parquet(f"{store}/arrival-{len(arrivals)}").collect()
+            arrivals.append(sorted(r["path"] for r in rows))
+            seen |= {r["path"]: r["version"] for r in rows}
+        if all(files.get(path) == version for path, version in seen.items()):
+            break
+        number += 1
+    new = sorted((path, version) for path, version in files.items() if path not in seen)
+    if new or not arrivals:
+        table = spark.createDataFrame(new, "path string, version string")
+        table.write.mode("overwrite").parquet(f"{store}/arrival-{len(arrivals)}")
+        arrivals.append([path for path, _ in new])
+    return store, arrivals
 
 
 def incremental_feature_refresh(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -121,16 +158,20 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str, cutoff: str
     the rows landed at or after it; the result equals a full rebuild.
 
     The store stays with the input folder and the cutoff. A later call merges
-    only the rows that landed after the latest one merged before.
+    only the transaction files that weren't there before, and recomputes the features if card
+    holders have changed.
     """
     inp = load_inputs(spark, data_dir)
-    store = FeatureStore(spark, inp.users, state_folder(spark, "feature-store", data_dir, cutoff), inp.settings)
-    landed = F.col("ingested_at")
+    files = table_files(spark, data_dir, "card_transactions")
+    folder, arrivals = _merged_files(spark, state_folder(spark, "feature-store", data_dir, cutoff), files)
+    store = FeatureStore(spark, inp.users, folder, inp.settings, input_fingerprint(spark, data_dir, ("card_users",)))
     first = F.to_timestamp(F.lit(cutoff))
-    store.merge(inp.transactions.where(landed < first), f"before {cutoff}")
-    later = inp.transactions.where(landed >= first)
-    merged = [b.removeprefix("through ") for b in store.applied() if b.startswith("through ")]
-    if merged:
-        later = later.where(landed > F.to_timestamp(F.lit(merged[-1])))
-    latest = later.agg(F.max("ingested_at").cast("string")).first()[0]
-    return store.features() if latest is None else store.merge(later, f"through {latest}")
+    for number, paths in enumerate(arrivals):
+        rows = clean_transactions(inp.raw_transactions.where(F.col("_metadata.file_path").isin(paths)))
+        if number:
+            store.add(rows, f"arrival {number}")
+        else:
+            early = F.col("ingested_at") < first
+            store.merge(rows.where(early), f"before {cutoff}")
+            store.add(rows.where(~early | F.col("ingested_at").isNull()), f"from {cutoff}")
+    return store.features()

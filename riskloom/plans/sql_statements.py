@@ -435,3 +435,22 @@ SQL_STATEMENTS["dedupe_transactions"] = _with(
               amt IS NOT NULL AS amount_parsed, mcc, merchant_id, timezone('UTC', ingested_at) AS ingested_at, copies
        FROM dparsed WHERE date IS NULL OR ts IS NOT NULL""",
 )
+SQL_STATEMENTS["request_time_features"] = _with(
+    BASE,
+    f""", asked AS (SELECT DISTINCT request_id, client_id, timezone('UTC', requested_at) AS moment FROM loan_requests),
+       known AS (
+         SELECT a.*, t.txn_id, t.amount, t.mcc, t.transaction_time AS ts, t.client_id IS NOT NULL AS found,
+                date_diff('microsecond', lag(t.transaction_time) OVER (PARTITION BY request_id ORDER BY t.transaction_time NULLS LAST),
+                          t.transaction_time) // 86400000000 AS gap
+         FROM asked a LEFT JOIN txns t ON t.client_id = a.client_id AND t.ingested_at <= a.moment
+              AND (t.transaction_time IS NULL OR t.transaction_time <= a.moment))
+       SELECT request_id, any_value(client_id) AS client_id, any_value(moment) AS requested_at, count_if(found) AS txn_count,
+              sum(amount)::DOUBLE AS txn_sum, sum(amount)::DOUBLE / nullif(count_if(found), 0) AS txn_mean, max(amount)::DOUBLE AS txn_max,
+              avg(gap) AS txn_regularity_days,
+              date_diff('microsecond', max(ts), any_value(moment)) // 86400000000 AS days_since_last_txn,
+              date_diff('microsecond', min(ts), max(ts)) // 86400000000 / 365.25 AS activity_years,
+              count_if(found AND mcc IN ({DISTRESS})) AS distress_txn_count,
+              CASE WHEN bool_or(found) THEN coalesce(sum(amount) FILTER (mcc IN ({GAMBLING})), 0)::DOUBLE
+                   / CASE WHEN sum(amount) = 0 THEN 1e-6 ELSE sum(amount)::DOUBLE END END AS gambling_spend_ratio
+       FROM known GROUP BY request_id""",
+).replace("\n, asked AS", ",\nasked AS")

@@ -26,8 +26,14 @@ USER_COLUMNS = (
 )
 MCC_COLUMNS = ("code", "description")
 LOAN_REQUEST_COLUMNS = ("request_id", "client_id", "requested_at", "risk_threshold")
+LOAN_OUTCOME_COLUMNS = ("request_id", "closed_at", "outcome", "loss")
 INPUT_TABLES = ("card_transactions", "card_users", "mcc_codes", "loan_requests")
 FORMATS = ("parquet", "csv", "json")
+# Headed CSV with doubled quotes.
+CSV_LAYOUT = {"header": True, "quote": '"', "escape": '"'}
+# Fields may hold line breaks, so one task reads a file. An unquoted empty field is
+# NULL by itself; naming a text that no file holds keeps quoted ones apart from it.
+CSV_READING = {"multiLine": True, "nullValue": "\0"}
 
 CLEAN_TRANSACTION_COLUMNS = (
     "txn_id",
@@ -66,13 +72,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str | None =
     """Read one raw table, in the format that the folder holds unless one is given.
 
     ``csv`` is a headed CSV with every column as text (the cleaning steps cast
-    by name); ``json`` is the category dictionary kept as one object.
+    by name). Its quoted fields may hold commas, line breaks and doubled quotes; an
+    unquoted empty field is NULL and a quoted one empty text. ``json`` is the category dictionary kept as one object.
     """
     fmt = fmt or table_format(spark, base_dir, name)
     if fmt == "json":
         return read_mcc_json(spark, table_path(base_dir, name, "json"))
     if fmt == "csv":
-        return spark.read.option("header", True).option("inferSchema", False).csv(table_path(base_dir, name, "csv"))
+        return spark.read.csv(table_path(base_dir, name, "csv"), **CSV_LAYOUT, **CSV_READING)
     return spark.read.parquet(table_path(base_dir, name))
 
 
@@ -106,6 +113,22 @@ def read_loan_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return requests.withColumns({c: F.col(c).cast("bigint") for c in texts})
 
 
+def read_loan_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Closed loans, one row each: ``request_id, closed_at, defaulted, loss``.
+
+    Copies collapse. ``defaulted`` is NULL when the outcome is neither repaid nor
+    defaulted; a loss that doesn't parse is 0.
+    """
+    raw = require_columns(read_table(spark, base_dir, "loan_outcomes"), LOAN_OUTCOME_COLUMNS, "loan_outcomes")
+    outcome = F.lower(F.regexp_replace("outcome", r"^\s+|\s+$", ""))
+    return raw.dropDuplicates(["request_id"]).select(
+        F.col("request_id").cast("bigint").alias("request_id"),
+        F.col("closed_at").cast("timestamp").alias("closed_at"),
+        F.when(outcome.isin("repaid", "defaulted"), outcome == "defaulted").alias("defaulted"),
+        F.coalesce(parse_money("loss"), F.lit(0)).cast("decimal(18,2)").alias("loss"),
+    )
+
+
 # ---------------------------------------------------------------- transactions
 
 
@@ -269,6 +292,26 @@ def mcc_dictionary(raw: DataFrame) -> DataFrame:
     return raw.select(checked.cast("int").alias("mcc"), F.col("description").alias("mcc_description"))
 
 
+def write_text_inputs(tables: dict[str, DataFrame], folder: str) -> None:
+    """Write raw tables as text: the category dictionary as one JSON object, all others as headed CSV.
+
+    ``read_table`` gives the same values back, NULL apart from empty text.
+    """
+    for name, df in tables.items():
+        if name == "mcc_codes":
+            entries = F.map_from_entries(F.array_sort(F.collect_list(F.struct("code", "description"))))
+            df.agg(F.to_json(entries, {"ignoreNullFields": "false"})).coalesce(1).write.mode("overwrite").text(table_path(folder, name, "json"))
+        else:
+            exact = {"nullValue": "", "emptyValue": '""', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+            df.write.mode("overwrite").csv(table_path(folder, name, "csv"), **CSV_LAYOUT, **exact)
+
+
+def table_files(spark: SparkSession, base_dir: str, name: str) -> dict[str, str]:
+    """The files of a raw table, by path, with their size and time of change."""
+    about = [F.col(f"_metadata.{c}").cast("string") for c in ("file_path", "file_size", "file_modification_time")]
+    return {path: f"{size}:{changed}" for path, size, changed in read_table(spark, base_dir, name).select(*about).distinct().collect()}
+
+
 def input_fingerprint(spark: SparkSession, data_dir: str, tables=INPUT_TABLES) -> str:
     """Hash of the input paths, sizes and modification times."""
     jvm = spark.sparkContext._jvm

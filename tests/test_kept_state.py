@@ -1,10 +1,12 @@
 """State kept between calls goes on where it stopped, and settings are told apart."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from riskloom.plans.feature_jobs import unstable_spenders
+from riskloom.plans.feature_jobs import behavioral_features_one_cohort, unstable_spenders
 from riskloom.plans.refresh import incremental_feature_refresh
 from riskloom.streaming.jobs import read_appends
 from riskloom.streaming.queries import stream_client_totals
@@ -35,6 +37,24 @@ def test_second_cutoff_and_new_files_count_every_row_once(spark, landing):
     assert again[1] > first[1]
 
 
+def test_refresh_equals_a_rebuild_after_early_rows_and_changed_holders(spark, landing):
+    rows = lambda df: sorted(tuple(r) for r in df.collect())
+    incremental_feature_refresh(spark, landing)
+    land(spark, landing, "2015-01-01 00:00:00")  # landed before rows that were merged already
+    assert rows(incremental_feature_refresh(spark, landing)) == rows(behavioral_features_one_cohort(spark, landing))
+    holders = spark.read.parquet(f"{landing}/card_users.parquet")
+    changed = holders.withColumn("total_debt", F.when(F.col("id") % 2 == 0, "$123456").otherwise(F.col("total_debt")))
+    spark.createDataFrame(changed.collect(), holders.schema).write.mode("overwrite").parquet(f"{landing}/card_users.parquet")
+    spark.catalog.refreshByPath(landing)
+    assert rows(incremental_feature_refresh(spark, landing)) == rows(behavioral_features_one_cohort(spark, landing))
+    file = next(Path(landing).glob("card_transactions.parquet/part-*"))
+    kept = spark.read.parquet(str(file)).limit(50).toPandas()
+    kept.to_parquet(file, coerce_timestamps="us")
+    next(Path(landing).glob(f"card_transactions.parquet/.{file.name}.crc")).unlink()
+    spark.catalog.refreshByPath(landing)
+    assert rows(incremental_feature_refresh(spark, landing)) == rows(behavioral_features_one_cohort(spark, landing))
+
+
 def test_stream_resumes_after_a_file_landed(spark, landing):
     before = stream_client_totals(spark, landing).agg(F.sum("txn_count")).first()[0]
     land(spark, landing, "2030-01-01 00:00:00")

@@ -10,7 +10,7 @@ import pytest
 from compare import compare
 from riskloom.functions.columns import parse_event_time
 from riskloom.plans import feature_jobs, report_jobs
-from riskloom.sources.raw import clean_transactions, clean_users, mcc_dictionary, read_mcc_json, read_table
+from riskloom.sources.raw import clean_transactions, clean_users, mcc_dictionary, read_mcc_json, read_table, write_text_inputs
 
 
 def test_csv_tables_clean_like_parquet(spark):
@@ -33,6 +33,14 @@ def test_csv_tables_clean_like_parquet(spark):
     assert users[8].latitude is None and users[8].current_age is None
 
 
+def test_csv_fields_hold_quotes_line_breaks_and_empty_text(spark, tmp_path):
+    rows = [(1, 'He said "no", then\r\nleft', ""), (2, None, " n/a "), (3, "\n", "\\"), (4, '""', None)]
+    table = spark.createDataFrame(rows, "client_id int, date string, amount string").coalesce(1)
+    write_text_inputs({"card_transactions": table}, str(tmp_path))
+    back = read_table(spark, str(tmp_path), "card_transactions").orderBy("client_id").collect()
+    assert [tuple(r) for r in back] == [(str(i), *rest) for i, *rest in rows]
+
+
 def test_event_times_in_every_accepted_layout(spark):
     times = {
         "2016-05-01": "2016-05-01 00:00:00",
@@ -41,6 +49,14 @@ def test_event_times_in_every_accepted_layout(spark):
         "2016-05-01 09:30:00.25": "2016-05-01 09:30:00.250000",
         "2016-05-01T09:30:00.123456Z": "2016-05-01 09:30:00.123456",
         "2016-05-01T09:30:00-05:00": "2016-05-01 14:30:00",
+        "2016-05-01 09:30:00-0500": "2016-05-01 14:30:00",
+        "2016-05-01 09:30": "2016-05-01 09:30:00",
+        "2016-05-01T09:30+01:00": "2016-05-01 08:30:00",
+        "2016-05-01 09:30:00.123456789": "2016-05-01 09:30:00.123456",
+        "2016-5-1": None,
+        "2016-05": None,
+        " 2016-05-01": None,
+        "2016-05-01 09:30:60": None,
         "2016-02-30": None,
         "2016-05-01 25:00:00": None,
         "01/05/2016": None,
