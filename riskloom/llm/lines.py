@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from riskloom.llm.words import IS_SPACE, mix, slices, text_bytes, word_table
@@ -30,6 +30,8 @@ from riskloom.session import materialize, scratch_path
 from riskloom.sources.model_store import table_done, write_table
 
 RUNS_PER_LEVEL = 4
+#: Up to this many common lines are sent to every task, as 8 bytes each.
+SENT_LINES = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -149,18 +151,8 @@ class LineRuns:
         return self._merged(self.runs(batches)).where(F.col("docs") >= self.min_docs).select("line")
 
 
-def drop_lines(docs: DataFrame, common: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Take the lines whose hashes are in ``common`` out of every text.
-
-    Returns the rows of ``docs`` with the remaining lines, joined by line feeds, as
-    text, and with ``n_lines`` (before) and ``n_dropped``; columns of these names are
-    replaced, all others stay. Texts without a common line are unchanged. A null text
-    becomes an empty one, which is one blank line. Blank lines always stay. Repeated rows are
-    treated alike, and an empty table gives no rows.
-    """
-    docs = docs.drop("n_lines", "n_dropped")
-    # of equal rows, each drops the same lines, so they can share a key
-    key = F.xxhash64(F.col(id_col), F.col(text_col))
+def _marked(docs: DataFrame, common: DataFrame, key: Column, text_col: str) -> DataFrame:
+    """Add ``_dropped``, the hashes of its common lines, to every document that has any."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,30 +162,58 @@ def drop_lines(docs: DataFrame, common: DataFrame, id_col: str = "doc_id", text_
 
     held = docs.select(key.alias("_text"), F.col(text_col).alias("text")).mapInArrow(find, "_text long, line long")
     dropped = held.join(common, "line").groupBy("_text").agg(F.collect_set("line").alias("_dropped"))
-    marked = docs.withColumn("_text", key).join(materialize(dropped, "dropped-lines"), "_text", "left").drop("_text")
+    return docs.withColumn("_text", key).join(materialize(dropped, "dropped-lines"), "_text", "left").drop("_text")
+
+
+def drop_lines(docs: DataFrame, common: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Take the lines whose hashes are in ``common`` out of every text.
+
+    Returns the rows of ``docs`` with the remaining lines, joined by line feeds, as
+    text, and with ``n_lines`` (before) and ``n_dropped``; columns of these names are
+    replaced, all others stay. Texts without a common line are unchanged. A null text
+    becomes an empty one, which is one blank line. Blank lines always stay. Repeated rows are
+    treated alike, and an empty table gives no rows.
+
+    Up to ``SENT_LINES`` common lines go to every task, and texts stay where they are.
+    Beyond that, each text is joined with its own common lines.
+    """
+    docs, common = docs.drop("n_lines", "n_dropped"), materialize(common, "common-lines")
     fields = [f for f in docs.schema.fields if f.name != text_col]
     schema = T.StructType([*fields, T.StructField(text_col, T.StringType()), T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
+    sent = None
+    if common.count() <= SENT_LINES:
+        known = np.sort(common.toArrow()["line"].to_numpy())
+        sent = docs.sparkSession.sparkContext.broadcast(np.append(known, np.int64(0)))
+    else:
+        # equal rows drop the same lines, so they can share a key
+        docs = _marked(docs, common, F.xxhash64(F.col(id_col), F.col(text_col)), text_col)
+
+    def is_common(part: pa.RecordBatch, lines: Lines) -> np.ndarray:
+        keys = lines.keys.view(np.int64)
+        if sent is not None:
+            known = sent.value[:-1]
+            return sent.value[np.searchsorted(known, keys)] == keys if len(known) else np.zeros(len(keys), dtype=bool)
+        found, sets = np.zeros(len(keys), dtype=bool), part.column("_dropped")
+        for row in np.flatnonzero(sets.is_valid().to_numpy(zero_copy_only=False)):
+            here = slice(lines.first[row], lines.first[row + 1])
+            found[here] = np.isin(keys[here], sets[row].values.to_numpy())
+        return found
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, text_col):
                 data, bounds = text_bytes(part.column(text_col))
-                lines, sets = line_table(data, bounds), part.column("_dropped")
-                rows = lines.rows
-                gone = np.zeros(len(rows), dtype=bool)
+                lines = line_table(data, bounds)
+                gone = is_common(part, lines) & ~lines.blank
+                counts = np.bincount(lines.rows, gone, part.num_rows).astype(np.int64)
                 texts = part.column(text_col).fill_null("").to_pylist()
-                for row in np.flatnonzero(sets.is_valid().to_numpy(zero_copy_only=False)):
-                    a, b = lines.first[row], lines.first[row + 1]
-                    gone[a:b] = np.isin(lines.keys[a:b].view(np.int64), sets[row].values.to_numpy()) & ~lines.blank[a:b]
-                    stay = np.flatnonzero(~gone[a:b]) + a
+                for row in np.flatnonzero(counts):
+                    stay = np.flatnonzero(~gone[lines.first[row] : lines.first[row + 1]]) + lines.first[row]
                     texts[row] = b"\n".join([data[lines.starts[k] : lines.ends[k]].tobytes() for k in stay]).decode()
-                counts = np.bincount(rows, gone, len(texts)).astype(np.int64)
-                kept = [part.column(f.name) for f in fields]
-                yield pa.RecordBatch.from_arrays(
-                    [*kept, pa.array(texts, pa.string()), pa.array(np.diff(lines.first)), pa.array(counts)], schema.names
-                )
+                made = [pa.array(texts, pa.string()), pa.array(np.diff(lines.first)), pa.array(counts)]
+                yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in fields), *made], schema.names)
 
-    return marked.mapInArrow(cut, schema)
+    return docs.mapInArrow(cut, schema)
 
 
 def landed_batches(table: DataFrame, most: int) -> list[DataFrame]:

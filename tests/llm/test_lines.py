@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from riskloom.llm import lines
 from riskloom.llm.lines import RUNS_PER_LEVEL, LineRuns, drop_common_lines
 
 SPACE = " \t\n\v\f\r"
@@ -28,8 +29,9 @@ def invented_texts():
     return texts + [None, "", "\n", " \n\t\n ", "same\nsame\nsame", "Home | About\n", "\nHome | About", " É", "a b"] + texts[:4]
 
 
-@pytest.mark.parametrize("n_batches", [1, 3, RUNS_PER_LEVEL + 2])
-def test_equals_brute_force_however_the_texts_arrive(spark, n_batches):
+@pytest.mark.parametrize("n_batches, sent_lines", [(1, 1000), (3, 0), (RUNS_PER_LEVEL + 2, 1000)])
+def test_equals_brute_force_however_the_texts_arrive(spark, monkeypatch, n_batches, sent_lines):
+    monkeypatch.setattr(lines, "SENT_LINES", sent_lines)
     texts = invented_texts()
     rows = [(i, t, "clash", 7) for i, t in enumerate(texts)]
     frame = lambda part: spark.createDataFrame(part, "doc_id long, text string, line string, n_lines int").repartition(3)
