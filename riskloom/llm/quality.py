@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
+from riskloom.llm.samples import labelled_hashes, sampled_texts
 from riskloom.llm.words import slices, text_bytes, windows, word_table
 from riskloom.session import materialize
 
@@ -81,18 +82,22 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.inputs(surface_features(texts)) @ self.weights, -12, 12)))
 
 
-def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", max_texts: int = 20_000, seed: int = 5) -> QualityModel:
+def fit_quality(
+    docs: DataFrame, labels: DataFrame | None = None, text_col: str = "text", label_col: str = "quality", id_col: str = "doc_id", max_texts: int = 20_000, seed: int = 5
+) -> QualityModel:
     """Fit on about ``max_texts`` distinct labelled texts, drawn by a hash of the text.
 
+    ``labels`` holds the labels by ``id_col``; without it, they are a column of ``docs``.
     Only features reach the driver, never texts. Rows with a null label teach
     nothing; without labels every text has quality 1.
     """
-    rows = labelled.where(F.col(label_col).isNotNull()).select(
-        F.coalesce(F.col(text_col), F.lit("")).alias("text"), (F.col(label_col) > 0).cast("double").alias("label")
-    )
-    total = rows.select(F.xxhash64("text"), "label").distinct().count()
+    docs = docs.withColumn(text_col, F.coalesce(text_col, F.lit("")))
+    rows = labelled_hashes(docs, labels, (F.col(label_col) > 0).cast("double"), id_col, text_col)
+    total = rows.select("hash", "label").distinct().count()
     share = min(1.0, max_texts / max(total, 1))
-    drawn = rows.where(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1_000_000)) < int(share * 1_000_000)).distinct()
+    chosen = rows.where(F.pmod(F.xxhash64(F.lit(seed), "hash"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = chosen.groupBy("hash", "label").agg(F.min("id").alias("id")).limit(2 * max_texts)
+    drawn = sampled_texts(docs, chosen, id_col, text_col)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,7 +105,7 @@ def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "q
                 values = [*surface_features(part.column("text"))]
                 yield pa.RecordBatch.from_arrays([part.column("label"), pa.array(values, pa.list_(pa.float64()))], ["label", "x"])
 
-    sample = drawn.mapInArrow(features, "label double, x array<double>").limit(2 * max_texts).toArrow()
+    sample = drawn.mapInArrow(features, "label double, x array<double>").toArrow()
     wide = len(surface_features(pa.array([""]))[0])
     if not sample.num_rows:
         return QualityModel(np.zeros(wide), np.ones(wide), np.append(np.zeros(2 * wide), 12.0), 1.0)

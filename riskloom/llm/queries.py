@@ -82,7 +82,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with quality columns, from a classifier fitted on ``labels``."""
-    model = fit_quality(docs.select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id"))
+    model = fit_quality(docs, labels)
     return score_quality(docs, model, site=F.col("source"), section=F.col("lang"))
 
 
@@ -90,7 +90,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from labels outside one held-out fifth."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     labels = _table(spark, data_dir, "labels").select("doc_id", "toxic").where(_outside_fold(0))
-    model = fit_toxicity(docs.join(labels, "doc_id"))
+    model = fit_toxicity(docs, labels)
     return score_toxicity(docs, model).select(
         "doc_id",
         (~_outside_fold(0)).alias("held_out"),

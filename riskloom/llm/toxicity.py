@@ -18,9 +18,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql import types as T
 
+from riskloom.llm.samples import labelled_hashes, sampled_texts
 from riskloom.llm.words import SEGMENT, slices, text_bytes
 
 NGRAMS = (3, 4, 5, 6)
@@ -159,28 +161,25 @@ def _calibrate(strongest: np.ndarray, toxic: np.ndarray, weights: np.ndarray) ->
     return float(curve[0]), float(curve[1])
 
 
-def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", max_texts: int = 5000, max_chars: int = 20_000, min_texts: int = 3, seed: int = 11) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame | None = None, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id",
+    max_texts: int = 5000, max_chars: int = 20_000, min_texts: int = 3, seed: int = 11,
+) -> ToxicityModel:
     """Train on at most ``max_texts`` labelled texts of at most ``max_chars`` characters, half of them toxic if there are enough.
 
+    ``labels`` holds the labels by ``id_col``; without it, they are a column of ``docs``.
     The sample is drawn by a hash of the text, so it doesn't depend on the
     partitioning. Copies with the same label count once in it. Words in fewer than ``min_texts`` of its texts teach nothing. Rows with a null text or label teach nothing. Without both
     labels, every text gets the overall rate of toxic labels.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), (F.col(label_col) == 1).cast("int").alias("toxic")).where(
-        "text IS NOT NULL AND toxic IS NOT NULL"
-    )
-    counts = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    rows = labelled_hashes(docs.where(F.col(text_col).isNotNull()), labels, (F.col(label_col) == 1).cast("int"), id_col, text_col)
+    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     rate = counts.get(1, 0) / max(1, sum(counts.values()))
-    order = F.xxhash64(F.lit(seed), "text")
-    short = rows.where(F.length("text") <= max_chars)
-
-    def draw(label: int) -> pa.Table:
-        """The first distinct texts by hash; only those up to the last hash needed are shuffled."""
-        texts = short.where(F.col("toxic") == label).select("text", order.alias("place"))
-        last = texts.select("place").distinct().orderBy("place").limit(max_texts // 2).agg(F.max("place")).first()[0]
-        return texts.where(F.col("place") <= F.lit(last)).distinct().orderBy("place", "text").limit(max_texts // 2).select("text").toArrow()
-
-    sample = [draw(label) for label in (1, 0)]
+    place = F.xxhash64(F.lit(seed), "hash").alias("place")
+    short = rows.where(F.col("chars") <= max_chars).groupBy("hash", "label").agg(F.min("id").alias("id")).select("*", place)
+    draw = lambda label: short.where(F.col("label") == label).orderBy("place", "hash").limit(max_texts // 2)
+    drawn = sampled_texts(docs, draw(1).unionByName(draw(0)), id_col, text_col).orderBy("place", "text").toArrow()
+    sample = [drawn.filter(pc.equal(drawn["label"], label)) for label in (1, 0)]
     flat = ToxicityModel(np.zeros(1 << SLOT_BITS), 0.0, float(np.log((rate + 1e-6) / (1 - rate + 1e-6))))
     if not all(part.num_rows for part in sample):
         return flat
