@@ -6,8 +6,8 @@ with the merge table and contracts each piece's leftmost pair of minimum rank,
 until no neighbours are in the table. Decoding joins token positions with the
 vocabulary and concatenates their bytes in order.
 
-Repeated runs of text are looked up, not merged again: a worker keeps up to
-``KEPT_RUNS`` of them. The recursive query keeps every step, so its rows grow with
+Repeated runs of text are looked up, not merged again: a worker keeps those of its
+latest texts, up to ``KEPT_BYTES``. The recursive query keeps every step, so its rows grow with
 the square of a piece's length. Pieces share a query up to ``ROWS_AT_ONCE`` such
 rows. Those above ``LONG_PIECE`` bytes, such as encoded files, take the same merges
 from a heap, in a time that hardly grows faster than their length.
@@ -19,7 +19,7 @@ import base64
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
 
 import duckdb
@@ -32,10 +32,13 @@ from pyspark.sql import types as T
 from riskloom.llm.words import slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KEPT_RUNS = 800_000
-ROWS_AT_ONCE = 4_000_000
+KEPT_BYTES = 120_000_000
+#: Python's own bytes for a run and its ids, beside their contents.
+RUN_BYTES = 200
+TEXT_BYTES = 1 << 22
+ROWS_AT_ONCE = 1_000_000
 LONG_PIECE = 100
-TOKENS_AT_ONCE = 2_000_000
+TOKENS_AT_ONCE = 250_000
 
 #: Unicode white space. The split pattern always cuts where it begins, so a
 #: run of white space with the characters after it is split on its own.
@@ -51,7 +54,7 @@ WITH RECURSIVE state(id, piece, token, step) AS (
         FROM state WINDOW w AS (ORDER BY id)
     ), best AS (
         SELECT piece, min(merged * 4294967296 + id) AS pair, pair % 4294967296 AS place, pair // 4294967296 AS merged
-        FROM pairs JOIN merges ON left_token = token AND right_token = following
+        FROM pairs JOIN {merges} ON left_token = token AND right_token = following
         WHERE piece = following_piece
         GROUP BY piece
     )
@@ -64,7 +67,7 @@ SELECT piece, token::UINTEGER AS token FROM state JOIN final USING (piece, step)
 
 DECODE_TOKENS = """
 SELECT doc, string_agg(bytes, '' ORDER BY pos) AS text
-FROM tokens JOIN vocabulary USING (token) GROUP BY doc ORDER BY doc
+FROM tokens JOIN {vocabulary} USING (token) GROUP BY doc ORDER BY doc
 """
 
 
@@ -83,19 +86,30 @@ class _Tokenizer:
         self.single = np.array([self.ranks[bytes([b])] for b in range(256)])
         self.pattern = regex.compile(pattern)
         self.runs: dict[str, bytes] = {}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "600MB", "temp_directory": ""})
-        known = self.ranks
-        merges = np.array(
-            [(known[w[:k]], known[w[k:]], r) for w, r in known.items() for k in range(1, len(w)) if w[:k] in known and w[k:] in known],
-            dtype=np.int64,
-        ).reshape(-1, 3)
-        self._table("merges", left_token=merges[:, 0], right_token=merges[:, 1], merged=merges[:, 2])
-        self._table("vocabulary", token=list(known.values()), bytes=[w.decode("latin-1") for w in known])
-
-    def _table(self, name: str, **columns) -> None:
+        self.older: dict[str, bytes] = {}
+        self.kept_bytes = 0
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB", "temp_directory": ""})
+
+    @cached_property
+    def merges(self) -> str:
+        """Name of the merge table; made when first needed, as a process may only decode."""
+        known, triples = self.ranks, array("q")
+        for word, rank in known.items():
+            for k in range(1, len(word)):
+                if word[:k] in known and word[k:] in known:
+                    triples.extend((known[word[:k]], known[word[k:]], rank))
+        left, right, merged = np.array(triples).reshape(-1, 3).T
+        return self._table("merges", left_token=left, right_token=right, merged=merged)
+
+    @cached_property
+    def vocabulary(self) -> str:
+        return self._table("vocabulary", token=list(self.ranks.values()), bytes=[w.decode("latin-1") for w in self.ranks])
+
+    def _table(self, name: str, **columns) -> str:
         self.db.register("given", pa.table(columns))
         self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
         self.db.unregister("given")
+        return name
 
     def _query(self, sql: str, name: str, **columns) -> pa.Table:
         self.db.register(name, pa.table(columns))
@@ -107,7 +121,7 @@ class _Tokenizer:
         """Packed token ids of pieces that aren't tokens themselves."""
         data = np.frombuffer(b"".join(pieces), dtype=np.uint8)
         piece = np.repeat(np.arange(len(pieces)), [len(p) for p in pieces])
-        found = self._query(MERGE_PIECES, "start", id=np.arange(len(data)), piece=piece, token=self.single[data])
+        found = self._query(MERGE_PIECES.format(merges=self.merges), "start", id=np.arange(len(data)), piece=piece, token=self.single[data])
         ends = np.searchsorted(found["piece"].to_numpy(), np.arange(len(pieces)), "right") * 4
         packed = found["token"].to_numpy().astype("<u4").tobytes()
         return [packed[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
@@ -136,40 +150,69 @@ class _Tokenizer:
             at = ends[at]
         return np.array(ids, "<u4").tobytes()
 
+    def _known(self, run: str) -> bytes | None:
+        ids = self.runs.get(run)
+        return self.older.get(run) if ids is None else ids
+
+    def _keep(self, run: str, ids: bytes) -> None:
+        self.runs[run] = ids
+        self.kept_bytes += RUN_BYTES + len(run) + len(ids)
+
     def _learn(self, runs: list[str]) -> None:
-        split = [[p.encode() for p in self.pattern.findall(run)] for run in runs]
-        pieces = {p: self.ranks[p].to_bytes(4, "little") if p in self.ranks else b"" for run in split for p in run}
-        missing = [p for p, ids in pieces.items() if not ids]
-        pieces.update((p, self._merge_long(p)) for p in missing if len(p) > LONG_PIECE)
-        unknown, rows = [], 0
-        missing = [p for p in missing if len(p) <= LONG_PIECE]
-        for k, piece in enumerate(missing):
-            unknown.append(piece)
-            rows += len(piece) * (len(piece) + 1) // 2
-            if rows >= ROWS_AT_ONCE or k == len(missing) - 1:
-                pieces.update(zip(unknown, self._merge(unknown)))
-                unknown, rows = [], 0
-        self.runs.update((run, b"".join([pieces[p] for p in parts])) for run, parts in zip(runs, split))
+        split = [self.pattern.findall(run) for run in runs]
+        pieces, unknown, rows = {}, {}, 0
+        for piece in set().union(*split):
+            data = piece.encode()
+            if data in self.ranks:
+                pieces[piece] = self.ranks[data].to_bytes(4, "little")
+            elif (ids := self._known(piece)) is not None and piece.strip().isalpha():
+                pieces[piece] = ids
+            elif len(data) > LONG_PIECE:
+                pieces[piece] = self._merge_long(data)
+            else:
+                unknown[piece] = data
+                rows += len(data) * (len(data) + 1) // 2
+                if rows >= ROWS_AT_ONCE:
+                    pieces.update(zip(unknown, self._merge(list(unknown.values()))))
+                    unknown, rows = {}, 0
+        if unknown:
+            pieces.update(zip(unknown, self._merge(list(unknown.values()))))
+        for run, parts in zip(runs, split):
+            self._keep(run, b"".join([pieces[p] for p in parts]))
+            # letters are one piece wherever they stand, so they are known on their own too
+            if len(parts) > 1 and len(pieces[parts[0]]) > 4 and parts[0] not in self.runs and parts[0].strip().isalpha():
+                self._keep(parts[0], pieces[parts[0]])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         cut = [_RUNS.findall(text or "") for text in texts]
-        if len(self.runs) > KEPT_RUNS:
-            self.runs.clear()
-        new = set().union(*cut).difference(self.runs)
+        new = []
+        for run in set().union(*cut).difference(self.runs):
+            ids = self.older.get(run)
+            if ids is None:
+                new.append(run)
+            else:
+                self._keep(run, ids)
         if new:
-            self._learn(sorted(new))
+            self._learn(new)
         ids = self.runs.__getitem__
-        return [b"".join(map(ids, runs)) for runs in cut]
+        packed = [b"".join(map(ids, runs)) for runs in cut]
+        if self.kept_bytes > KEPT_BYTES // 2:
+            # runs that are met again before the next change stay known
+            self.older, self.runs, self.kept_bytes = self.runs, {}, 0
+        return packed
 
     def decode(self, packed: list[bytes | None]) -> list[bytes]:
         sizes = np.array([len(p or b"") // 4 for p in packed])
         tokens = np.frombuffer(b"".join(p or b"" for p in packed), dtype="<u4")
         doc = np.repeat(np.arange(len(packed)), sizes)
-        out = [b""] * len(packed)
-        found = self._query(DECODE_TOKENS, "tokens", doc=doc, pos=np.arange(len(tokens)), token=tokens.astype(np.int64))
-        for k, text in zip(found["doc"].to_pylist(), found["text"].to_pylist()):
-            out[k] = text.encode("latin-1")
-        return out
+        parts: list[list[bytes]] = [[] for _ in packed]
+        for at in range(0, len(tokens), TOKENS_AT_ONCE):
+            here = slice(at, at + TOKENS_AT_ONCE)
+            given = {"doc": doc[here], "pos": np.arange(len(doc[here])), "token": tokens[here].astype(np.int64)}
+            found = self._query(DECODE_TOKENS.format(vocabulary=self.vocabulary), "tokens", **given)
+            for k, text in zip(found["doc"].to_pylist(), found["text"].to_pylist()):
+                parts[k].append(text.encode("latin-1"))
+        return [b"".join(p) for p in parts]
 
 
 @lru_cache(maxsize=2)
@@ -198,7 +241,7 @@ def encode(df: DataFrame, ranks: bytes, text_col: str = "text", into: str = "tok
     Strings of special tokens are ordinary text. Null and empty texts have no
     tokens. All rows and other columns stay; a column named ``into`` is replaced.
     """
-    return _with_column(df, text_col, into, 1 << 22, lambda texts: _tokenizer(ranks, pattern).encode(texts))
+    return _with_column(df, text_col, into, TEXT_BYTES, lambda texts: _tokenizer(ranks, pattern).encode(texts))
 
 
 def decode(df: DataFrame, ranks: bytes, ids_col: str = "token_ids", into: str = "decoded", pattern: str = SPLIT_PATTERN) -> DataFrame:

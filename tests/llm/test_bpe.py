@@ -2,11 +2,13 @@ import base64
 import os
 import random
 import struct
+import sys
 
 import pytest
 import tiktoken
 from hypothesis import given, settings, strategies as st
 
+from riskloom.llm import bpe
 from riskloom.llm.bpe import SPLIT_PATTERN, _tokenizer, decode, encode, read_ranks
 
 TEXTS = [
@@ -48,6 +50,18 @@ def test_long_runs_and_many_long_pieces(ranks, expected):
         assert list(struct.unpack(f"<{len(ids) // 4}I", ids)) == expected(text)
 
 
+def test_kept_runs_are_bounded(ranks, expected):
+    tokenizer = bpe._Tokenizer(ranks, SPLIT_PATTERN)
+    rng = random.Random(6)
+    for _ in range(12):
+        text = " ".join("".join(rng.choices("abcdefghinorst", k=8)) for _ in range(60_000))
+        (packed,) = tokenizer.encode([text])
+        kept = [*tokenizer.runs.items(), *tokenizer.older.items()]
+        assert sum(sys.getsizeof(run) + sys.getsizeof(ids) for run, ids in kept) < bpe.KEPT_BYTES
+    assert list(struct.unpack(f"<{len(packed) // 4}I", packed)) == expected(text)
+    assert tokenizer.decode([packed, None, packed[:40]]) == [text.encode(), b"", tokenizer.decode([packed[:40]])[0]]
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.text(alphabet=st.one_of(st.sampled_from(" \n\t\x85 abAB'st.12é"), st.characters(exclude_categories=["Cs"])), max_size=30), min_size=1, max_size=5))
 def test_any_text_matches(ranks, expected, texts):
