@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from riskloom.operators import geo, scaling, scoring
 from riskloom.operators.features import FEATURE_COLUMNS, MODEL_COLUMNS
+from riskloom.operators.split import TEST, TRAIN
 from riskloom.plans.feature_jobs import _final
 from riskloom.plans.inputs import load_inputs
-from riskloom.plans.pipeline import pipeline_for
+from riskloom.plans.pipeline import CreditRiskPipeline, pipeline_for
 from riskloom.session import run_folder, scratch_path
 from riskloom.sources import model_store
-from riskloom.sources.raw import input_fingerprint
+from riskloom.sources.raw import TRANSACTION_COLUMNS, input_fingerprint, read_transactions, read_users, write_text_inputs
 
 TOP_DRIVERS = 7
 TOP_GLOBAL_FEATURES = 12
@@ -276,3 +277,37 @@ def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         ).alias("s"),
     ).select("client_id", "s.feature", "s.value", "s.scaled_value")
+
+
+def _text_inputs(spark: SparkSession, data_dir: str) -> str:
+    """Write the raw tables as the text files that the jobs also accept; returns their folder."""
+    inp = load_inputs(spark, data_dir)
+    folder = run_folder(spark, "text-inputs", input_fingerprint(spark, data_dir))
+    # Only the columns that scoring needs; any others would be ignored.
+    transactions = inp.raw_transactions.select(*TRANSACTION_COLUMNS)
+    write_text_inputs({"card_transactions": transactions, "card_users": inp.raw_users, "mcc_codes": inp.raw_mcc}, folder)
+    return folder
+
+
+def score_text_files(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Run features, training and scoring on two headed CSV files and one JSON object.
+
+    Fails before any work if a required column is missing or a category code is no
+    whole number. Writes each cohort's features as CSV and the test users' ids as one JSON list under ``out_dir``.
+    """
+    pipe = CreditRiskPipeline(spark, folder)
+    read_transactions(spark, folder)
+    read_users(spark, folder)
+    pipe.inputs.mcc.agg(F.max("mcc")).first()
+    features = pipe.build_features()
+    for cohort in (TRAIN, TEST):
+        model_store.write_table(features.where(F.col("cohort") == cohort).drop("cohort"), f"{out_dir}/{cohort}_features.csv", fmt="csv")
+    model_store.write_id_list(features.where(F.col("cohort") == TEST), f"{out_dir}/test_user_ids.json")
+    return pipe.score()
+
+
+def score_from_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the test cohort from text copies of the raw tables, equal to those from the tables."""
+    folder = _text_inputs(spark, data_dir)
+    scored = score_text_files(spark, folder, f"{folder}/output")
+    return scored.select("client_id", "raw_score", "base_risk", "discount", "risk_score", "decision")
