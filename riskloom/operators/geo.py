@@ -21,7 +21,7 @@ from riskloom.session import materialize
 # Degrees by which settled centroids may still move.
 SETTLED = 1e-9
 # Points per partition of the k-means input.
-POINTS_PER_TASK = 1_000_000
+POINTS_PER_TASK = 200_000
 CENTROID_COLUMNS = ("geo_cluster", "latitude", "longitude")
 
 
@@ -95,7 +95,7 @@ def fit_geo_clusters(
     # Written once: every restart and step rereads these two columns only. Random
     # starts depend on the order of points, so they are laid out by value.
     points = materialize(home_points(users).select("latitude", "longitude"), "home-points")
-    tasks = max(spark.sparkContext.defaultParallelism, points.count() // POINTS_PER_TASK + 1)
+    tasks = points.count() // POINTS_PER_TASK + 1
     points = points.repartition(tasks, "latitude", "longitude").sortWithinPartitions("latitude", "longitude")
     points = materialize(points, "sorted-home-points")
     vec = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(points)
