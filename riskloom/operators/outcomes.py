@@ -73,3 +73,27 @@ def default_probabilities(loans: DataFrame) -> DataFrame:
     finally:
         points.unpersist()
     return loans.sparkSession.createDataFrame(rows, "risk_score int, loans bigint, defaults bigint, default_probability double")
+
+
+def acceptance_by_group(people: DataFrame) -> DataFrame:
+    """Acceptance, mean score and impact ratio by gender and by age group.
+
+    ``people`` has ``gender, current_age, risk_score, decision``. The impact ratio compares a
+    group's share of accepted users with the largest share of a known group; a low one
+    shows a group that the model disadvantages.
+    """
+    gender, age = F.lower(F.trim("gender")), F.col("current_age")
+    age_group = F.when(age < 30, "under_30").when(age <= 60, "30_to_60").when(age > 60, "over_60").otherwise("unknown")
+    member = F.array(
+        F.struct(F.lit("gender").alias("attribute"), F.when(gender != "", gender).otherwise("unknown").alias("group_name")),
+        F.struct(F.lit("age").alias("attribute"), age_group.alias("group_name")),
+    )
+    groups = people.select(F.explode(member).alias("m"), "risk_score", "decision").groupBy("m.attribute", "m.group_name").agg(
+        F.count(F.lit(1)).alias("users"), F.count_if(F.col("decision") == "ACCEPT").alias("accepted"), F.avg("risk_score").alias("mean_risk_score")
+    )
+    share = F.col("accepted") / F.col("users")
+    best = F.max(F.when(F.col("group_name") != "unknown", share)).over(Window.partitionBy("attribute"))
+    return groups.withColumn("best", best).select(
+        "attribute", "group_name", "users", "accepted", share.alias("accept_share"), "mean_risk_score",
+        F.when(F.col("best") > 0, share / F.col("best")).alias("impact_ratio"),
+    )

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators.cross_fit import assign_folds
-from riskloom.operators.outcomes import SEGMENTS, accuracy_by_segment, default_probabilities
+from riskloom.operators.outcomes import SEGMENTS, acceptance_by_group, accuracy_by_segment, default_probabilities
 from riskloom.operators.scoring import final_risk_score, loan_decision, risk_band
 from riskloom.plans.ingest_jobs import active_users
 from riskloom.plans.loan_jobs import score_every_holder
@@ -106,3 +106,19 @@ def test_scores_from_text_files_equal_those_from_tables(spark, data_root, tmp_pa
     write_text_inputs({"mcc_codes": spark.createDataFrame([("54x1", "No number")], "code string, description string")}, folder)
     with pytest.raises(Exception, match="decimal integer"):
         score_text_files(spark, folder, str(tmp_path / "out"))
+
+
+def test_acceptance_is_compared_with_the_best_known_group(spark):
+    rows = [(" Female", 29, 20, "ACCEPT"), ("female", 30, 80, "REJECT"), ("MALE", 60, 30, "ACCEPT"), (None, 61, 10, "ACCEPT"), (" ", None, 90, "REJECT")]
+    people = spark.createDataFrame(rows, "gender string, current_age int, risk_score int, decision string")
+    got = {(r.attribute, r.group_name): tuple(r)[2:] for r in acceptance_by_group(people).collect()}
+    assert got == {
+        ("gender", "female"): (2, 1, 0.5, 50.0, 0.5),
+        ("gender", "male"): (1, 1, 1.0, 30.0, 1.0),
+        ("gender", "unknown"): (2, 1, 0.5, 50.0, 0.5),
+        ("age", "under_30"): (1, 1, 1.0, 20.0, 1.0),
+        ("age", "30_to_60"): (2, 1, 0.5, 55.0, 0.5),
+        ("age", "over_60"): (1, 1, 1.0, 10.0, 1.0),
+        ("age", "unknown"): (1, 0, 0.0, 90.0, 0.0),
+    }
+    assert all(r.impact_ratio is None for r in acceptance_by_group(people.where("decision = 'REJECT'")).collect())
