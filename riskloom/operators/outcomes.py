@@ -1,15 +1,20 @@
-"""How well risk scores predicted defaults, from counts per score.
+"""How well risk scores predicted defaults.
 
-Scores are whole numbers from 5 to 95, so everything here is computed from at most
-91 rows per segment, whatever the number of loans.
+Final scores are whole numbers from 5 to 95, so reports on them are computed from at most
+91 rows per segment, whatever the number of loans. ``compare_models`` takes any
+measure of risk and ranks the loans.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, Window, functions as F
 
+from riskloom.functions.ranks import DEFAULT_RANK_SETTINGS, RankSettings, percent_ranks
 from riskloom.operators.scoring import risk_band
+from riskloom.session import materialize
 
 SEGMENTS = (("all", "all"), ("band", "low"), ("band", "medium"), ("band", "high"), ("decision", "ACCEPT"), ("decision", "REJECT"))
 
@@ -97,3 +102,37 @@ def acceptance_by_group(people: DataFrame) -> DataFrame:
         "attribute", "group_name", "users", "accepted", share.alias("accept_share"), "mean_risk_score",
         F.when(F.col("best") > 0, share / F.col("best")).alias("impact_ratio"),
     )
+
+
+def compare_models(loans: DataFrame, models: Sequence[str], settings: RankSettings = DEFAULT_RANK_SETTINGS) -> DataFrame:
+    """How well each model's risk tells defaulted from repaid loans, and its lead over the first model.
+
+    ``loans`` has ``request_id, defaulted`` and one column per model, higher meaning riskier.
+    A loan's placement is the share of loans with the other outcome that it is on the right side of,
+    ties counting half. The AUC is the mean placement of defaulted loans; ``gain_error``, the
+    standard error of the gain, allows for both models judging the same loans. Always one row per model.
+    """
+    rounded = loans.select("request_id", "defaulted", *[F.round(F.col(m).cast("double"), 9).alias(m) for m in models])
+    rounded = materialize(rounded, "compared-loans")
+    n, bad = rounded.agg(F.count(F.lit(1)), F.count_if("defaulted")).first()
+    named = loans.sparkSession.createDataFrame([(i, m) for i, m in enumerate(models)], "position int, model string")
+    if not 0 < bad < n:
+        empty = [F.lit(None).cast("double").alias(c) for c in ("auc", "gain", "gain_error")]
+        return named.select("model", F.lit(n).cast("bigint").alias("loans"), F.lit(bad).cast("bigint").alias("defaults"), *empty)
+
+    among = lambda names, by: percent_ranks(rounded, ["request_id"], models, by, names, settings)
+    ranks = among([f"all_{m}" for m in models], []).join(among([f"own_{m}" for m in models], ["defaulted"]), "request_id")
+    own = F.when(F.col("defaulted"), bad).otherwise(n - bad)
+    passed = lambda m: (F.col(f"all_{m}") * n - F.col(f"own_{m}") * own) / (n - own)
+    placement = {m: F.when(F.col("defaulted"), passed(m)).otherwise(1 - passed(m)) for m in models}
+    placed = ranks.select("defaulted", *[placement[m].alias(m) for m in models])
+    each = F.array(*[F.struct(F.lit(m).alias("model"), F.col(m).alias("at"), (F.col(m) - F.col(models[0])).alias("lead")) for m in models])
+    rows = placed.select("defaulted", F.explode(each).alias("s"))
+    of = lambda outcome, value: F.when(F.col("defaulted") == outcome, F.col(f"s.{value}"))
+    totals = rows.groupBy("s.model").agg(
+        F.avg(of(True, "at")).alias("auc"),
+        F.avg(of(True, "lead")).alias("gain"),
+        F.sqrt(F.var_samp(of(True, "lead")) / bad + F.var_samp(of(False, "lead")) / (n - bad)).alias("gain_error"),
+    )
+    counts = [F.lit(n).cast("bigint").alias("loans"), F.lit(bad).cast("bigint").alias("defaults")]
+    return named.join(totals, "model", "left").select("model", *counts, "auc", "gain", "gain_error")

@@ -7,6 +7,8 @@ resumed from the run folder.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from riskloom.operators import geo, scaling, scoring
@@ -225,6 +227,30 @@ def lookup_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return wanted.join(prof, "client_id", "left").join(disp, "client_id", "left")
 
 
+def user_risk_profiles(spark: SparkSession, data_dir: str, client_ids: Iterable[int] | None = None) -> DataFrame:
+    """Everything that explains the scores of chosen holders, one row per distinct id.
+
+    Without ``client_ids``, the whole test cohort. Scores are ranks in that cohort, whoever is
+    chosen; ids outside it have NULL scores, and ids without a holder record NULL display fields.
+    ``explanation`` lists the model features in order: value and effect on the mean path length.
+    """
+    p = pipeline_for(spark, data_dir)
+    if client_ids is None:
+        p.build_features()
+        wanted = p.holdout_ids().select("client_id").distinct()
+    else:
+        wanted = spark.createDataFrame([(int(i),) for i in set(client_ids)], "client_id bigint")
+    chosen = p.attributions().join(wanted, "client_id", "left_semi").join(_unscaled_long(p.features(TEST)), ["client_id", "position"])
+    steps = F.array_sort(F.collect_list(F.struct("position", "feature", "feature_value", "attribution")))
+    explained = chosen.groupBy("client_id").agg(
+        F.first("base_value").alias("base_value"),
+        F.transform(steps, lambda s: F.struct(s["feature"].alias("feature"), s["feature_value"].alias("feature_value"), s["attribution"].alias("attribution"))).alias("explanation"),
+    )
+    scores = p.score().select("client_id", "risk_score", "risk_band", "reasons", "decision")
+    joined = wanted.join(scores, "client_id", "left").join(explained, "client_id", "left")
+    return joined.join(scoring.profile_summary(p.inputs.users), "client_id", "left")
+
+
 def _active_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centroids over all active users, written once as a table and reread."""
     inp = load_inputs(spark, data_dir)
