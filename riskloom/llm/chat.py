@@ -2,8 +2,9 @@
 
 Chat data comes in many shapes: prompt and completion, instruction with input
 and output, lists of messages. The set of nested field paths tells the shapes
-apart. Its hash, the layout's fingerprint, selects a declarative mapping from
-those fields to canonical turns ``(role, text)``.
+apart. The hash of a layout's paths, its fingerprint, selects a declarative mapping from
+those fields to canonical turns ``(role, text)``. A record may have more fields than its layout:
+of the layouts whose fields all exist, the one with the most fields counts.
 
 The template writes a turn as ``<|role|>text</s>``. Control strings inside a
 text get a caret after their first character, and one more caret if they have
@@ -46,7 +47,9 @@ class Layout:
         return tuple(sorted(f for _, fields in self.turns for f in fields.split("+")))
 
 
+#: Of layouts with equally many fields, the first that matches counts.
 LAYOUTS = (
+    Layout("one turn per row", turns=(("", "role"), ("", "text"))),
     Layout("messages", items="messages", role="role", text="content"),
     Layout("conversations", items="conversations", role="from", text="value"),
     Layout("prompt and completion", turns=(("user", "prompt"), ("assistant", "completion"))),
@@ -55,18 +58,16 @@ LAYOUTS = (
     Layout("instruction", turns=(("user", "instruction"), ("assistant", "output"))),
     Layout("instruction with input", turns=(("user", "instruction+input"), ("assistant", "output"))),
     Layout("system, prompt and response", turns=(("system", "system"), ("user", "prompt"), ("assistant", "response"))),
-    Layout("one turn per row", turns=(("", "role"), ("", "text"))),
 )
-KNOWN_PATHS = sorted({p for layout in LAYOUTS for p in layout.paths()})
 ROLES = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 
 def fingerprint(paths) -> str:
-    """Hash of a layout's field paths; fields that no layout knows don't count."""
-    return hashlib.sha256("\n".join(sorted(set(paths) & set(KNOWN_PATHS))).encode()).hexdigest()
+    """Hash of a set of field paths."""
+    return hashlib.sha256("\n".join(sorted(set(paths))).encode()).hexdigest()
 
 
-_BY_FINGERPRINT = {fingerprint(layout.paths()): layout for layout in LAYOUTS}
+_LARGEST_FIRST = {fingerprint(layout.paths()): layout for layout in sorted(LAYOUTS, key=lambda layout: -len(layout.paths()))}
 
 
 def field_paths(kind: T.DataType, at: str = "") -> list[str]:
@@ -102,13 +103,14 @@ def _mapped(layout: Layout, get, items: Column | None) -> Column:
 def canonical_turns(records: DataFrame, into: str = "turns") -> DataFrame:
     """Add canonical turns to a table whose columns follow one known layout.
 
-    The fingerprint of the table's own schema selects the mapping. A layout
+    The fingerprints of the table's own schema select the mapping. A layout
     with one turn per row gives one turn in each row. An unknown layout raises
     ``ValueError``. Null texts are empty; null lists give no turns.
     """
-    layout = _BY_FINGERPRINT.get(fingerprint(field_paths(records.schema)))
+    paths = set(field_paths(records.schema))
+    layout = next((known for code, known in _LARGEST_FIRST.items() if fingerprint(paths & set(known.paths())) == code), None)
     if layout is None:
-        raise ValueError(f"no chat layout has the fields {', '.join(field_paths(records.schema))}")
+        raise ValueError(f"no chat layout has the fields {', '.join(sorted(paths))}")
     if layout.name == "one turn per row":
         return records.withColumn(into, F.array(_turn(_canonical_role(F.col("role")), F.col("text"))))
     items = F.coalesce(F.col(layout.items), F.array()) if layout.items else None
@@ -118,24 +120,32 @@ def canonical_turns(records: DataFrame, into: str = "turns") -> DataFrame:
 def canonical_turns_of_json(records: DataFrame, column: str, into: str = "turns") -> DataFrame:
     """Add canonical turns to rows of JSON text, each row in its own layout.
 
-    Every row's fields are hashed like a table's schema. Rows of no known
-    layout, broken JSON and nulls get null turns.
+    Every row's fields are hashed like a table's schema, fields with null included. An empty or
+    null list has all fields of its messages. Rows of no known layout, broken JSON and nulls get null turns.
     """
     value = F.try_parse_json(F.col(column))
-    has = lambda p: F.is_variant_null(value).isNotNull() & (
-        F.try_variant_get(value, "$." + p.replace("[]", "[0]"), "string").isNotNull()
-    )
-    present = F.array_compact(F.array(*[F.when(has(p), F.lit(p)) for p in KNOWN_PATHS]))
-    mark = F.sha2(F.array_join(F.array_sort(present), "\n"), 256)
+    exists = lambda record, path: F.try_variant_get(record, f"$.{path}", "variant").isNotNull()
+
+    def has(path: str) -> Column:
+        if "[]." not in path:
+            return exists(value, path)
+        items, field = path.split("[].")
+        messages = F.try_variant_get(value, f"$.{items}", "array<variant>")
+        none = F.is_variant_null(F.try_variant_get(value, f"$.{items}", "variant")) | (F.size(messages) == 0)
+        return none | F.exists(messages, lambda m: exists(m, field))
+
     get = lambda f: F.coalesce(F.try_variant_get(value, f"$.{f}", "string"), F.lit(""))
     turns = F.lit(None)
-    for code, layout in _BY_FINGERPRINT.items():
+    for code, layout in reversed(_LARGEST_FIRST.items()):
         if layout.name == "one turn per row":
             mapped = F.array(_turn(_canonical_role(get("role")), get("text")))
-        else:
+        elif layout.items:
             kind = f"array<struct<`{layout.role}`:string,`{layout.text}`:string>>"
-            mapped = _mapped(layout, get, F.try_variant_get(value, f"$.{layout.items}", kind) if layout.items else None)
-        turns = F.when(mark == code, mapped).otherwise(turns)
+            mapped = _mapped(layout, get, F.coalesce(F.try_variant_get(value, f"$.{layout.items}", kind), F.array().cast(kind)))
+        else:
+            mapped = _mapped(layout, get, None)
+        present = F.array_compact(F.array(*[F.when(has(p), F.lit(p)) for p in layout.paths()]))
+        turns = F.when(F.sha2(F.array_join(present, "\n"), 256) == code, mapped).otherwise(turns)
     return records.withColumn(into, turns)
 
 

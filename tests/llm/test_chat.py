@@ -50,6 +50,36 @@ def test_layouts_map_to_the_same_turns(spark):
     assert [r["turns"] for r in canonical_turns_of_json(odd, "record").collect()] == [None] * 3
 
 
+def test_further_fields_leave_the_layout_as_it_is(spark):
+    for extra in ("output", "prompt", "system", "answer"):
+        rows = spark.createDataFrame([(1, 0, "user", "q", "x")], f"conv_id long, turn long, role string, text string, {extra} string")
+        assert [tuple(t) for t in canonical_turns(rows).first()["turns"]] == [("user", "q")]
+        assert read_turns_of(format_chats(rows)) == [("user", "q")]
+    rows = spark.createDataFrame([("s", "q", "a", "x")], "system string, prompt string, response string, completion string")
+    assert [t["role"] for t in canonical_turns(rows).first()["turns"]] == ["system", "user", "assistant"]
+
+
+def read_turns_of(formatted):
+    return [tuple(t) for t in formatted.select(read_turns(F.col("formatted")).alias("t")).first()["t"]]
+
+
+def test_json_records_may_hold_nulls_and_further_fields(spark):
+    wanted = {
+        '{"messages": [{"role": "user", "content": null}, {"role": "assistant", "content": "a"}]}': [("user", ""), ("assistant", "a")],
+        '{"messages": [{"role": "user"}, {"role": "assistant", "content": "a"}], "text": "x"}': [("user", ""), ("assistant", "a")],
+        '{"messages": [null, {"role": "user", "content": "q"}]}': [("", ""), ("user", "q")],
+        '{"prompt": null, "response": "a"}': [("user", ""), ("assistant", "a")],
+        '{"prompt": "q", "completion": "a", "text": "x"}': [("user", "q"), ("assistant", "a")],
+        '{"role": "human", "text": null, "answer": "x"}': [("user", "")],
+        '{"messages": []}': [],
+        '{"conversations": null}': [],
+        '{"messages": ["q"]}': None,
+    }
+    df = spark.createDataFrame([(r,) for r in wanted], "record string")
+    got = {r["record"]: r["turns"] if r["turns"] is None else [tuple(t) for t in r["turns"]] for r in canonical_turns_of_json(df, "record").collect()}
+    assert got == wanted
+
+
 def test_unknown_layout_is_named_and_empty_table_gives_no_rows(spark):
     with pytest.raises(ValueError, match="no chat layout"):
         canonical_turns(spark.createDataFrame([(1,)], "other int"))
