@@ -4,6 +4,7 @@ import random
 import struct
 import sys
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings, strategies as st
@@ -50,6 +51,16 @@ def test_long_runs_and_many_long_pieces(ranks, expected):
         assert list(struct.unpack(f"<{len(ids) // 4}I", ids)) == expected(text)
 
 
+def test_workers_hold_no_tokenizer_after_a_task(spark, ranks):
+    def held(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"held": pa.array([bpe._tokenizer.cache_info().currsize])})
+
+    texts = spark.range(0, 16, 1, 8).selectExpr("concat('unheardofword', id) AS text")
+    assert encode(texts, ranks).where("length(token_ids) > 0").count() == 16
+    assert {r["held"] for r in spark.range(0, 16, 1, 8).mapInArrow(held, "held long").collect()} == {0}
+
+
 def test_kept_runs_are_bounded(ranks, expected):
     tokenizer = bpe._Tokenizer(ranks, SPLIT_PATTERN)
     rng = random.Random(6)
