@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from riskloom.llm import perplexity
 from riskloom.llm.perplexity import judge_quality, kneser_ney, text_statistics
 from riskloom.llm.quality import fit_quality, score_quality
 
@@ -38,9 +39,42 @@ def test_statistics_equal_brute_force():
 
 
 def test_model_probabilities_sum_to_one():
-    codes, counts = np.unique(np.random.default_rng(3).integers(0, 20, (5000, 3)) @ [4096, 64, 1], return_counts=True)
-    every = np.exp(kneser_ney(codes, counts).log_probabilities().astype(float)).reshape(-1, 64)
-    assert np.allclose(every.sum(axis=1), 1, atol=1e-4)
+    codes, counts = np.unique(np.random.default_rng(3).integers(0, 20, (5000, 3)) @ [65536, 256, 1], return_counts=True)
+    logs, rows = kneser_ney(codes, counts).log_probabilities()
+    assert np.allclose(np.exp(logs.astype(float)).sum(axis=1), 1, atol=1e-4)
+    assert rows.shape == (65536,) and set(rows) == set(range(len(logs)))
+
+
+def test_every_language_has_its_own_model(spark, monkeypatch):
+    """Languages beyond those sent to all tasks get the same results, also when spread over tasks."""
+    rng = random.Random(5)
+    rows = []
+    for k in range(40):
+        letters = [chr(0x4E00 + 50 * k + j) for j in range(50)] if k % 2 else [chr(0x430 + (k + j) % 32) for j in range(12)]
+        texts = [" ".join("".join(rng.choices(letters, k=4)) for _ in range(40)) for _ in range(12 + k % 3)]
+        rows += [(100 * k + i, text, f"l{k}") for i, text in enumerate(texts)]
+    rows += [(-1, rows[0][1], None), (-2, rows[0][1], ""), (-3, None, "none"), (-4, "# $ " * 30, "symbols"), rows[7]]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+
+    def judged():
+        return sorted((r["doc_id"], r["n_words"], round(r["perplexity"] or 0, 4), r["kept"]) for r in judge_quality(df).collect())
+
+    got = judged()
+    monkeypatch.setattr(perplexity, "DOCS_PER_TASK", 5)
+    assert judged() == got
+    monkeypatch.setattr(perplexity, "SENT_LANGUAGES", 100)
+    assert judged() == got
+    assert len(got) == len(rows)
+
+
+def test_characters_of_other_scripts_are_told_apart(spark):
+    """Made-up Chinese prose of few characters; one text has random characters instead."""
+    rng = random.Random(6)
+    words = ["".join(chr(0x4E00 + rng.randrange(300)) for _ in range(2)) for _ in range(60)]
+    rows = [(i, " ".join(rng.choices(words, k=60))) for i in range(100)]
+    rows.append((-1, " ".join("".join(chr(rng.randrange(0x5000, 0x9F00)) for _ in range(2)) for _ in range(60))))
+    df = spark.createDataFrame(rows, "doc_id long, text string").withColumn("lang", F.lit("zh"))
+    assert [r["doc_id"] for r in judge_quality(df).where("not kept").collect()] == [-1]
 
 
 def test_rules_keep_prose_and_reject_noise(spark):
